@@ -120,12 +120,14 @@ COMBINED = f"""
   FROM ({DEDUPED}) d WHERE session_date < current_date"""
 
 NAME_LOOKUP = """
-  SELECT raw_session_name AS key, arg_max(parsed_session_name, line_no) AS value
-  FROM name_mappings WHERE raw_session_name IS NOT NULL GROUP BY raw_session_name"""
+  SELECT raw_session_name AS key, parsed_session_name AS value
+  FROM name_mappings WHERE raw_session_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY raw_session_name ORDER BY line_no DESC) = 1"""
 
 TYPE_LOOKUP = """
-  SELECT session_name AS key, arg_max(category, line_no) AS value
-  FROM session_types WHERE session_name IS NOT NULL GROUP BY session_name"""
+  SELECT session_name AS key, category AS value
+  FROM session_types WHERE session_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY session_name ORDER BY line_no DESC) = 1"""
 
 ACTIVE_MAPPINGS = f"""
   SELECT key, value FROM ({NAME_LOOKUP}) l WHERE value IS NOT NULL AND value <> '__SKIP__'"""
