@@ -26,15 +26,11 @@ def header_timestamp(header: Column) -> Column:
     must be exactly ``yyyy-MM-dd`` optionally followed by ``T`` or a space and
     ``HH:mm``, ``HH:mm:ss`` or ``HH:mm:ss.f`` (1-6 digits), and must name a real
     calendar date and time.  The cast alone is too lenient (it accepts
-    ``2025-04`` or single-digit fields), so the shape is checked first.
+    ``2025-04``, single-digit fields or surrounding spaces), so the shape is
+    checked first; every accepted shape is one the cast reads exactly.
     """
     base = F.regexp_replace(header, _DUPLICATE_MARK, "")
-    shaped = F.coalesce(base.rlike(_HEADER_SHAPE), F.lit(False))
-    spaced = F.regexp_replace(base, "T", " ")
-    full = (F.when(F.length(spaced) == 10, F.concat(spaced, F.lit(" 00:00:00")))
-            .when(F.length(spaced) == 16, F.concat(spaced, F.lit(":00")))
-            .otherwise(spaced))
-    return F.when(shaped, full.try_cast("timestamp_ntz"))
+    return F.when(F.coalesce(base.rlike(_HEADER_SHAPE), F.lit(False)), base.try_cast("timestamp_ntz"))
 
 
 def clean_session_name(raw: Column) -> Column:
@@ -48,12 +44,17 @@ def coerce_attended(cell: Column) -> Column:
 
     ``1``, ``1.0`` and ``1.9`` give 1, ``2`` gives 2, ``-1.9`` gives -1; blanks,
     ``x``, ``1d``, ``inf``, ``nan`` and hexadecimal give 0.  The pattern guard
-    matters because Spark's cast accepts ``1d`` and ``1f``.
+    matters because Spark's cast accepts ``1d`` and ``1f``.  The usual cells
+    (``1``, ``0``, empty, NULL) are answered before any pattern is tried.
     """
     text = strip_space(cell)
     number = F.when(F.coalesce(text.rlike(_PLAIN_NUMBER), F.lit(False)),
                     text.try_cast("double"))
-    return F.coalesce(number.try_cast("bigint"), F.lit(0).cast("bigint"))
+    general = F.coalesce(number.try_cast("bigint"), F.lit(0).cast("bigint"))
+    return (F.when(cell.isNull() | (cell == F.lit("")), F.lit(0).cast("bigint"))
+            .when(cell == F.lit("1"), F.lit(1).cast("bigint"))
+            .when(cell == F.lit("0"), F.lit(0).cast("bigint"))
+            .otherwise(general))
 
 
 def is_member_name(first_cell: Column, disclaimer_prefix: str = "*Attendance") -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.jobs import sql_parts as q
 from rollcall.jobs.reports import report_facts
 from rollcall.operators import yoy
+from rollcall.settings import checkpointed
 
 
 class _Yoy:
@@ -14,7 +15,9 @@ class _Yoy:
 
     def __init__(self, spark: SparkSession, tables_dir: str, n: int = yoy.DEFAULT_MONTHS, selections=None):
         self.n = n
-        self.facts = report_facts(spark, tables_dir)
+        # Every step reads the facts; they are stored once (one row per
+        # session, far smaller than the member rows they come from).
+        self.facts = checkpointed(report_facts(spark, tables_dir))
         self.selected = yoy.select_series(self.facts, selections)
         self.window = yoy.trailing_months(self.facts, self.selected, n)
         self.comparison_facts = yoy.restrict_to_comparison_months(self.facts, self.selected, self.window)

@@ -79,8 +79,9 @@ def sessions_per_file(sessions: DataFrame, files: DataFrame | None = None) -> Da
     ``files``, when given, restricts to those files and adds their other columns
     (team, export month, rank) to the row.
     """
-    per_file = sessions.groupBy("file_id").agg(
-        F.collect_list(F.struct("col_idx", "session_name", "session_date")).alias("sessions"))
+    per_file = sessions.groupBy("file_id").agg(F.collect_list(F.struct(
+        "col_idx", "session_name", "session_date",
+        day_of_week(F.col("session_date")).alias("session_day_of_week"))).alias("sessions"))
     if files is not None:
         per_file = per_file.join(files, "file_id")
     return per_file
@@ -98,7 +99,7 @@ def attach_sessions(members: DataFrame, per_file: DataFrame) -> DataFrame:
     def cell_of(s):
         return F.struct(
             s["col_idx"].alias("col_idx"), s["session_name"].alias("session_name"),
-            s["session_date"].alias("session_date"),
+            s["session_date"].alias("session_date"), s["session_day_of_week"].alias("session_day_of_week"),
             F.try_element_at(F.col("cells"), s["col_idx"] + 1).alias("cell"))
 
     return joined.select("file_id", "row_idx", "name", *extra,
@@ -123,6 +124,5 @@ def unpivot_attendance(sheet_rows: DataFrame, files: DataFrame | None = None,
     cells = attach_sessions(members, per_file)
     extra = [c for c in per_file.columns if c not in ("file_id", "sessions")]
     return cells.select(
-        "file_id", "row_idx", "col_idx", "name", "session_name", "session_date",
-        day_of_week(F.col("session_date")).alias("session_day_of_week"),
+        "file_id", "row_idx", "col_idx", "name", "session_name", "session_date", "session_day_of_week",
         coerce_attended(F.col("cell")).alias("attended"), *extra)

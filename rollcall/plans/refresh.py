@@ -36,8 +36,10 @@ class Landing:
         self.sheet_rows = sheet_rows
         self.prefix = prefix
         self.headers = reshape.header_timestamps(sheet_rows)
-        self.validated = ex.validate_exports(export_files, self.headers, prefix)
-        self.catalog = ex.catalog_exports(export_files, prefix)
+        # File verdicts and ranks are read by every step of a load; they hold
+        # one row per landed file, so they are computed once and stored.
+        self.validated = checkpointed(ex.validate_exports(export_files, self.headers, prefix))
+        self.catalog = checkpointed(ex.catalog_exports(export_files, prefix))
 
     def accepted_teams(self) -> DataFrame:
         return self.validated.where("team_accepted").select("team_id").distinct()

@@ -68,6 +68,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the plan only
+    once (an unpersisted ``checkpoint()`` runs it twice: for the action and
+    again for the write) and keeps column statistics for the planner.  The
+    table lives under ``spark.checkpoint.dir``, so it survives the loss of
+    any executor.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_root(spark), "rollcall", "stages", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
