@@ -105,22 +105,21 @@ def session_detail(facts: DataFrame) -> DataFrame:
 
 
 def dimension_values(facts: DataFrame) -> DataFrame:
-    """Values a report user can pick: categories, labels, years, sessions, date bounds."""
+    """Values a report user can pick: categories, labels, years, sessions, date bounds.
+
+    One pass over the facts emits every (kind, value) pair; the distinct values
+    and the per-team date bounds are then numbered within their kind.
+    """
     none = F.lit(None).cast("string")
-    parts = [
-        facts.select("team_id", F.lit("category").alias("kind"), none.alias("category"),
-                     F.col("category").alias("value")),
-        facts.select("team_id", F.lit("label").alias("kind"), none.alias("category"),
-                     series_label(F.col("session_name"), F.col("session_day_of_week")).alias("value")),
-        facts.select("team_id", F.lit("year").alias("kind"), none.alias("category"),
-                     F.col("year").cast("string").alias("value")),
-        facts.select("team_id", F.lit("session").alias("kind"), F.col("category"),
-                     F.col("session_name").alias("value")),
-    ]
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    values = values.distinct()
+    pairs = facts.select("team_id", F.inline(F.array(
+        F.struct(F.lit("category").alias("kind"), none.alias("category"), F.col("category").alias("value")),
+        F.struct(F.lit("label").alias("kind"), none.alias("category"),
+                 series_label(F.col("session_name"), F.col("session_day_of_week")).alias("value")),
+        F.struct(F.lit("year").alias("kind"), none.alias("category"),
+                 F.col("year").cast("string").alias("value")),
+        F.struct(F.lit("session").alias("kind"), F.col("category").alias("category"),
+                 F.col("session_name").alias("value")))))
+    values = pairs.distinct()
     bounds = facts.groupBy("team_id").agg(F.min("session_date").alias("lo"), F.max("session_date").alias("hi"))
     dates = bounds.select("team_id", F.inline(F.array(
         F.struct(F.lit("first_date").alias("kind"), none.alias("category"),

@@ -34,7 +34,7 @@ ANSWERS = [
 
 
 def brute_force(text):
-    """Reference parse in plain Python: first candidate that is one strict JSON object."""
+    """Brute-force parse in plain Python: first candidate that is one strict JSON object."""
     text = text.strip()
     candidates = [text]
     start = text.find("```")
