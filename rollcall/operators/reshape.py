@@ -94,7 +94,10 @@ def attach_sessions(members: DataFrame, per_file: DataFrame) -> DataFrame:
     Extra columns of ``per_file`` are carried along.
     """
     extra = [c for c in per_file.columns if c not in ("file_id", "sessions")]
-    joined = members.join(per_file, "file_id")
+    # Member rows are the large side: they are shuffled by file and never
+    # broadcast; the per-file session lists (one row per file) are the hash
+    # table each task builds.
+    joined = members.join(per_file.hint("shuffle_hash"), "file_id")
 
     def cell_of(s):
         return F.struct(

@@ -3,9 +3,10 @@
 A run validates the landed files, quarantines rejected teams (with every
 offending file), tidies the loadable exports, deduplicates (oldest export
 wins), stores raw-name history, renames sessions, writes per-team outputs and
-finally updates the ledger.  Results are checkpointed before the first write,
-so every write and the returned DataFrame use one computed version of the
-data, and nothing is recomputed after the state has changed.
+finally updates the ledger.  The deduplicated rows are stored as a table
+before the first write, so every write and the returned DataFrame derive
+from one computed version of the data, and nothing that depends on the
+changing state is recomputed after it has changed.
 """
 
 from __future__ import annotations
@@ -68,7 +69,9 @@ def full_refresh(landing: Landing, name_lookup: DataFrame, store: RefreshStore,
     raw = checkpointed(hist.combine_exports(observations, as_of))
     accepted = landing.accepted_teams()
     store.replace_history(raw, accepted)
-    detail = checkpointed(apply_name_mappings(raw, name_lookup))
+    # Renaming is a broadcast lookup over the stored rows: cheap and
+    # deterministic, so it is recomputed rather than stored again.
+    detail = apply_name_mappings(raw, name_lookup)
     write_outputs(detail, store)
     names = landing.catalog.join(accepted, "team_id", "left_semi").select("team_id", "file_name")
     store.replace_ledger(names)
@@ -120,7 +123,7 @@ class IncrementalRun:
         return apply_name_mappings(self.merged.select(*DETAIL_COLUMNS), self.name_lookup)
 
     def write_outputs(self) -> DataFrame:
-        detail = checkpointed(self.detail())
+        detail = self.detail()
         write_outputs(detail, self.store)
         return detail
 
