@@ -104,3 +104,21 @@ ROUND_MEAN_SQL = """
 SELECT team_id, session_name, session_day_of_week, avg(attended) AS mean,
        round_even(avg(attended) * 10, 0) / 10 AS rounded
 FROM attendance_history GROUP BY ALL"""
+
+
+def monthly_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and month: members listed and attending, sessions held and total attendance."""
+    return sm.monthly_active_members(Tables(spark, tables_dir).attendance_history)
+
+
+MONTHLY_ACTIVE_MEMBERS_SQL = """
+WITH m AS (SELECT team_id, strftime(session_date, '%Y-%m') AS year_month, name,
+                  max(attended) AS best, sum(attended) AS total
+           FROM attendance_history GROUP BY ALL),
+     s AS (SELECT team_id, strftime(session_date, '%Y-%m') AS year_month,
+                  count(DISTINCT (session_name, session_date)) AS sessions
+           FROM attendance_history GROUP BY ALL)
+SELECT team_id, year_month, count(*) AS members_listed, count(*) FILTER (WHERE best >= 1) AS members_attending,
+       s.sessions, CAST(sum(total) AS BIGINT) AS attended_total
+FROM m JOIN s USING (team_id, year_month)
+GROUP BY team_id, year_month, s.sessions"""

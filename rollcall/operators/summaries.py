@@ -80,3 +80,22 @@ def series_means(detail: DataFrame) -> DataFrame:
     means = detail.groupBy("team_id", "session_name", "session_day_of_week").agg(
         F.avg("attended").alias("mean"))
     return means.withColumn("rounded", round_mean(F.col("mean")))
+
+
+def monthly_active_members(detail: DataFrame) -> DataFrame:
+    """Per team and calendar month: members listed, members who attended, sessions, attendance.
+
+    Two levels of aggregation (per member and month, per session and month)
+    keep the distinct counts cheap; a month without any row has no row.
+    """
+    month = F.date_format(F.col("session_date"), "yyyy-MM").alias("year_month")
+    per_member = detail.groupBy("team_id", month, "name").agg(
+        F.max("attended").alias("_best"), F.sum("attended").alias("_total"))
+    members = per_member.groupBy("team_id", "year_month").agg(
+        F.count(F.lit(1)).alias("members_listed"),
+        F.count(F.when(F.col("_best") >= 1, True)).alias("members_attending"),
+        F.sum("_total").cast("long").alias("attended_total"))
+    sessions = (detail.select("team_id", month, "session_name", "session_date").distinct()
+                .groupBy("team_id", "year_month").agg(F.count(F.lit(1)).alias("sessions")))
+    return members.join(sessions, ["team_id", "year_month"]).select(
+        "team_id", "year_month", "members_listed", "members_attending", "sessions", "attended_total")

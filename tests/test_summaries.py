@@ -54,3 +54,20 @@ def test_roster_and_top_attenders(spark):
     for team in (1, 2):
         ranked = sorted(((-v, n.encode(), n, v) for (t, n), v in totals.items() if t == team))[:2]
         assert [top[(team, i + 1)] for i in range(len(ranked))] == [(n, v) for _, _, n, v in ranked]
+
+
+def test_monthly_active_members(spark):
+    from rollcall.operators.summaries import monthly_active_members
+    rows = made_up_detail(11)
+    got = {(r.team_id, r.year_month): (r.members_listed, r.members_attending, r.sessions, r.attended_total)
+           for r in monthly_active_members(spark.createDataFrame(rows, DETAIL)).collect()}
+    want = {}
+    for t, n, s, d, _, a in rows:
+        key = (t, d.strftime("%Y-%m"))
+        listed, attending, sessions, total = want.setdefault(key, (set(), set(), set(), 0))
+        listed.add(n)
+        if a >= 1:
+            attending.add(n)
+        sessions.add((s, d))
+        want[key] = (listed, attending, sessions, total + a)
+    assert got == {k: (len(a), len(b), len(c), d) for k, (a, b, c, d) in want.items()}
