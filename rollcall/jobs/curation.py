@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.jobs import sql_parts as q
-from rollcall.jobs.lookups import unmapped_detail
+from rollcall.jobs.lookups import detail_session_names
 from rollcall.operators import curation as cu
 from rollcall.operators import lookups as lk
 from rollcall.settings import new_run_dir
@@ -75,8 +75,8 @@ SELECT 'session_types' AS lookup, key, value FROM ({_TYPES_AFTER}) b"""
 def suggest_name_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A canonical name (or a cleaned new name) for each unmapped raw name, queued for review."""
     t = Tables(spark, tables_dir)
-    unmapped = lk.find_unmapped_names(unmapped_detail(spark, tables_dir), t.name_mappings,
-                                      lk.canonical_names(t.session_types))
+    unmapped = lk.unmapped_names(detail_session_names(spark, tables_dir), t.name_mappings,
+                                 lk.canonical_names(t.session_types))
     suggestions = cu.suggest_name_mappings(unmapped, lk.canonical_names(t.session_types))
     path = os.path.join(new_run_dir(spark, "name-suggestions"), "pending")
     suggestions.write.mode("errorifexists").parquet(path)
@@ -87,7 +87,7 @@ def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A category for each uncategorised session name, queued for review."""
     t = Tables(spark, tables_dir)
     names = lk.name_lookup(t.name_mappings)
-    mapped = lk.apply_name_mappings(unmapped_detail(spark, tables_dir), names)
+    mapped = lk.apply_name_mappings(detail_session_names(spark, tables_dir), names)
     uncategorized = lk.find_uncategorized_names(mapped, names, lk.canonical_names(t.session_types))
     suggestions = cu.suggest_categories(uncategorized, lk.type_lookup(t.session_types))
     path = os.path.join(new_run_dir(spark, "category-suggestions"), "pending")
@@ -99,8 +99,8 @@ def curate_session_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One name-curation round: queue tool suggestions, apply decisions, rewrite the mappings file."""
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "curate-names")
-    unmapped = lk.find_unmapped_names(unmapped_detail(spark, tables_dir), t.name_mappings,
-                                      lk.canonical_names(t.session_types))
+    unmapped = lk.unmapped_names(detail_session_names(spark, tables_dir), t.name_mappings,
+                                 lk.canonical_names(t.session_types))
     parsed = cu.parse_suggestion_responses(t.suggestion_responses)
     offered = cu.latest_tool_suggestions(parsed, "name", unmapped)
     cu.pending(offered, t.review_decisions, "name").write.parquet(os.path.join(run, "pending"))
@@ -120,7 +120,7 @@ def curate_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "curate-categories")
     names = lk.name_lookup(t.name_mappings)
-    mapped = lk.apply_name_mappings(unmapped_detail(spark, tables_dir), names)
+    mapped = lk.apply_name_mappings(detail_session_names(spark, tables_dir), names)
     uncategorized = lk.find_uncategorized_names(mapped, names, lk.canonical_names(t.session_types))
     parsed = cu.parse_suggestion_responses(t.suggestion_responses)
     offered = cu.latest_tool_suggestions(parsed, "category", uncategorized)

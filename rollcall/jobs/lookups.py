@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from rollcall.jobs import sql_parts as q
 from rollcall.jobs.exports import ingest_exports
+from rollcall.operators import exports as ex
 from rollcall.operators import history as hist
 from rollcall.operators import lookups as lk
+from rollcall.operators import reshape
 from rollcall.operators.summaries import session_summary
 from rollcall.settings import new_run_dir
 from rollcall.sources.lookup_files import read_lookup_file, write_lookup as write_lookup_file
@@ -81,6 +83,15 @@ def unmapped_detail(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     return combined.unionByName(t.attendance_history)
 
 
+def detail_session_names(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Distinct raw session names of the combined exports and the saved history."""
+    t = Tables(spark, tables_dir)
+    headers = reshape.header_timestamps(t.sheet_rows)
+    files = ex.loadable_files(ex.validate_exports(t.export_files, headers), ex.catalog_exports(t.export_files))
+    combined = hist.combined_session_names(t.sheet_rows, files, as_of)
+    return combined.unionByName(t.attendance_history.select("session_name")).distinct()
+
+
 def find_unmapped_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session names with neither a mapping nor a canonical entry."""
     t = Tables(spark, tables_dir)
@@ -102,7 +113,7 @@ def find_uncategorized_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mapped session names that still lack a category and were not skipped."""
     t = Tables(spark, tables_dir)
     lookup = lk.name_lookup(t.name_mappings)
-    mapped = lk.apply_name_mappings(unmapped_detail(spark, tables_dir), lookup)
+    mapped = lk.apply_name_mappings(detail_session_names(spark, tables_dir), lookup)
     return lk.find_uncategorized_names(mapped, lookup, lk.canonical_names(t.session_types))
 
 

@@ -165,3 +165,20 @@ def export_profile(observations: DataFrame, sessions: DataFrame, files: DataFram
         (F.col("_min_rows").isNull()
          | ((F.col("_min_rows") == F.col("session_columns"))
             & (F.col("_max_rows") == F.col("session_columns")))).alias("complete"))
+
+
+def combined_session_names(sheet_rows: DataFrame, files: DataFrame,
+                           as_of: dt.date | str | None = None) -> DataFrame:
+    """Distinct session names that :func:`combine_exports` produces for ``files``, without the melt.
+
+    Every member row of a file has a cell under every session column, and
+    deduplication keeps one row per key, so a name occurs in the combined
+    detail exactly when it heads a session column (dated before ``as_of``)
+    of a loaded file with at least one member row.  Reading only the header,
+    name and first cells avoids melting every member-session cell.
+    """
+    loaded = files.select("file_id")
+    headers = reshape.header_timestamps(sheet_rows).join(loaded, "file_id", "left_semi")
+    sessions = reshape.extract_sessions(sheet_rows, headers).where(F.col("session_date") < as_of_date(as_of))
+    with_members = reshape.filter_member_rows(sheet_rows).select("file_id").distinct()
+    return sessions.join(with_members, "file_id", "left_semi").select("session_name").distinct()

@@ -86,6 +86,15 @@ def find_unmapped_names(detail: DataFrame, name_mappings: DataFrame, canonical:
             .join(known, "session_name", "left_anti"))
 
 
+def unmapped_names(names: DataFrame, name_mappings: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Distinct names with neither a mapping (any value) nor a canonical entry; names only."""
+    keys = bounded_broadcast(name_mappings.where(F.col("raw_session_name").isNotNull())
+                             .select(F.col("raw_session_name").alias("session_name")).distinct())
+    return (names.select("session_name").distinct()
+            .join(keys, "session_name", "left_anti")
+            .join(bounded_broadcast(canonical), "session_name", "left_anti"))
+
+
 def find_uncategorized_names(mapped_detail: DataFrame, lookup: DataFrame, canonical: DataFrame) -> DataFrame:
     """Mapped names that are not canonical and not a skipped mapping key."""
     skipped = bounded_broadcast(lookup.where(F.col("value") == SKIP)

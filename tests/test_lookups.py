@@ -66,3 +66,10 @@ def test_lookup_file_round_trip(spark):
 
 def test_missing_lookup_file_is_empty(spark):
     assert read_lookup_file(spark, os.path.join(tempfile.mkdtemp(), "absent.csv")).count() == 0
+
+
+def test_session_names_without_the_melt_match_the_combined_detail(spark, tables_dir):
+    from rollcall.jobs import lookups as jobs
+    short = {r.session_name for r in jobs.detail_session_names(spark, tables_dir).collect()}
+    full = {r.session_name for r in jobs.unmapped_detail(spark, tables_dir).select("session_name").distinct().collect()}
+    assert short == full and short
