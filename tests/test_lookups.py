@@ -57,6 +57,9 @@ def test_lookup_file_round_trip(spark):
     write_lookup(lookup, path)
     raw = open(path, "rb").read()
     assert raw.startswith(b"raw_session_name,parsed_session_name\r\n") and raw.endswith(b"\r\n")
+    text = raw.decode("utf-8")
+    assert '"Alpha, B","say ""hi"""\r\n' in text and "\r\nZebra,Z\r\n" in text
+    assert '"Middle\nline",\r\n' in text and "Émoji 💪,__SKIP__" in text
     back = [(r.line_no, r.raw_session_name, r.parsed_session_name) for r in read_lookup_file(spark, path).collect()]
     expected = sorted(pairs, key=lambda p: p[0].encode())
     assert back == [(i + 1, k, v) for i, (k, v) in enumerate(expected)]
