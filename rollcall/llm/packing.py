@@ -99,13 +99,17 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, shard_token
     """
     def shards(batches):
         encoder, kept, size = subwords.encoder(tokenizer), [], 0
-        for batch in text.slices(batches, "text", 4_000_000):
+        for batch in text.slices(batches, "text"):
             ids, bounds = encoder(batch.column("text"))
-            kept.append((batch.column("doc_id").to_numpy(zero_copy_only=False), ids, np.diff(bounds)))
-            size += len(ids)
-            if size >= shard_tokens:
-                yield tuple(map(np.concatenate, zip(*kept)))
-                kept, size = [], 0
+            doc_ids, sizes = batch.column("doc_id").to_numpy(zero_copy_only=False), np.diff(bounds)
+            shard = (size + bounds[1:]) // shard_tokens
+            cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(sizes)]
+            for first, last in zip(cuts, cuts[1:]):
+                if kept and first:
+                    yield tuple(map(np.concatenate, zip(*kept)))
+                    kept = []
+                kept.append((doc_ids[first:last], ids[bounds[first]:bounds[last]], sizes[first:last]))
+            size = int((size + bounds[-1]) % shard_tokens)
         if kept:
             yield tuple(map(np.concatenate, zip(*kept)))
 

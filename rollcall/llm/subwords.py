@@ -25,7 +25,9 @@ KEPT_WORDS = 1_000_000
 
 WESTERN = "^[!-~À-ÖØ-öø-ÿ]+$"
 # Byte-level tokenizers write a line feed as U+010A, and the bytes 0x80-0xA0 and 0xAD as U+0122 and on.
-BYTE_SYMBOLS = {10: 0x10A} | {byte: 0x122 + i for i, byte in enumerate([*range(0x80, 0xA1), 0xAD])}
+BYTE_SYMBOLS = np.arange(256, dtype="<u4")
+BYTE_SYMBOLS[10] = 0x10A
+BYTE_SYMBOLS[[*range(0x80, 0xA1), 0xAD]] = 0x122 + np.arange(34)
 
 
 def default_tokenizer() -> str:
@@ -97,7 +99,7 @@ class Encoder:
         pieces = pa.array(self.cut("\n".join(words.to_numpy(zero_copy_only=False)).lower()), pa.large_string()).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         breaks = np.asarray(pc.equal(pieces.dictionary, "\n"))
-        symbols = " ".join(distinct).encode().decode("latin-1").translate(BYTE_SYMBOLS).split(" ")
+        symbols = BYTE_SYMBOLS[np.frombuffer(" ".join(distinct).encode(), np.uint8)].tobytes().decode("utf-32-le").split(" ")
         lines = [" ".join(symbols[i:i + 500]) for i in range(0, len(symbols), 500)]
         merged = np.concatenate([np.array(x.ids, np.uint32) for x in
                                  self.merger.encode_batch_fast(lines, add_special_tokens=False)])
@@ -117,10 +119,11 @@ class Encoder:
         if place.null_count:
             if len(self.words) + place.null_count > self.kept_words:
                 self.forget()
-                self.learn(coded.dictionary)
-            else:
-                self.learn(coded.dictionary.filter(pc.is_null(place)))
-            place = pc.index_in(coded.dictionary, value_set=self.words)
+                place = pa.nulls(len(place), pa.int32())
+            unseen, learned = coded.dictionary.filter(pc.is_null(place)), len(self.words)
+            self.learn(unseen)
+            added = pc.add(pc.index_in(unseen, value_set=self.words.slice(learned)), pa.scalar(learned, pa.int32()))
+            place = pc.replace_with_mask(place, pc.is_null(place), added)
         place = place.to_numpy(zero_copy_only=False)[coded.indices.to_numpy(zero_copy_only=False)] \
             if len(words) else np.zeros(0, np.int64)
         ids, sizes = repeated(self.ids, self.bounds[:-1], np.diff(self.bounds), place)
