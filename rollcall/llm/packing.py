@@ -99,7 +99,7 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, shard_token
     """
     def shards(batches):
         encoder, kept, size = subwords.encoder(tokenizer), [], 0
-        for batch in text.slices(batches, "text"):
+        for batch in text.slices(batches, "text", subwords.SLICE_BYTES):
             ids, bounds = encoder(batch.column("text"))
             doc_ids, sizes = batch.column("doc_id").to_numpy(zero_copy_only=False), np.diff(bounds)
             shard = (size + bounds[1:]) // shard_tokens
@@ -146,7 +146,7 @@ def pieces(doc_ids: np.ndarray, ids: np.ndarray, sizes: np.ndarray, sequence: in
     at = np.concatenate([cuts, [total]]) - filled
     batch = pa.record_batch([
         pa.array(doc_ids[doc], pa.int64()), pa.array(cuts - (ends - sizes)[doc]), pa.array(lengths),
-        text.from_utf8(ids.astype("<u4").view(np.uint8), at * 4).view(pa.large_binary()).cast(pa.binary()),
+        subwords.id_lists(ids, at, "<u4"),
         pa.array(sizes[doc]), pa.array(sequence + place), pa.array(cuts - opened[place]),
     ], ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
     return batch, sequence + total // window, total % window

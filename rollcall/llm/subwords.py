@@ -22,6 +22,8 @@ from rollcall.llm import text
 
 END_ID = 1
 KEPT_WORDS = 1_000_000
+# Text encoded at once: larger pieces look fewer words up twice, smaller ones take less memory.
+SLICE_BYTES = 8_000_000
 
 WESTERN = "^[!-~À-ÖØ-öø-ÿ]+$"
 # Byte-level tokenizers write a line feed as U+010A, and the bytes 0x80-0xA0 and 0xAD as U+0122 and on.
@@ -138,3 +140,19 @@ class Encoder:
 def encoder(path: str) -> Encoder:
     """One encoder for each tokenizer file in a worker process."""
     return Encoder(path)
+
+
+def id_type(path: str) -> str:
+    """The narrowest little-endian type that holds every id of a tokenizer file."""
+    return "<u2" if encoder(path).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def id_lists(ids: np.ndarray, bounds: np.ndarray, kind: str) -> pa.Array:
+    """Ids of each row as bytes."""
+    return text.from_utf8(ids.astype(kind).view(np.uint8), bounds * int(kind[-1])).view(pa.large_binary()).cast(pa.binary())
+
+
+def from_id_lists(lists: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``id_lists``."""
+    raw, bounds = text.utf8(lists.cast(pa.large_binary()).view(pa.large_string()))
+    return np.ascontiguousarray(raw).view(kind), bounds // int(kind[-1])

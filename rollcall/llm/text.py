@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 24_000_000
+SLICE_BYTES = 4_000_000
 
 
 def fold(key: Column, folds: int) -> Column:
@@ -38,6 +38,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

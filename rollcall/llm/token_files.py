@@ -24,26 +24,25 @@ BLOCK = ("part long, start long, doc_ids array<long>, doc_tokens array<long>, si
 
 
 def tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Subword ids of every whole text with the end id: (doc_id, n_tokens, ids as little-endian 32-bit integers)."""
+    """Subword ids of every whole text with the end id: (doc_id, ids in the narrowest type)."""
+    kind = subwords.id_type(tokenizer)
+
     def encode(batches):
         encoder = subwords.encoder(tokenizer)
-        for batch in text.slices(batches, "text"):
+        for batch in text.slices(batches, "text", subwords.SLICE_BYTES):
             ids, bounds = encoder(batch.column("text"))
-            yield pa.record_batch([
-                batch.column("doc_id"), pa.array(np.diff(bounds)),
-                text.from_utf8(ids.astype("<u4").view(np.uint8), bounds * 4).view(pa.large_binary()).cast(pa.binary()),
-            ], ["doc_id", "n_tokens", "ids"])
+            yield pa.record_batch([batch.column("doc_id"), subwords.id_lists(ids, bounds, kind)], ["doc_id", "ids"])
 
     return (documents.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(encode, "doc_id long, n_tokens long, ids binary"))
+            .mapInArrow(encode, "doc_id long, ids binary"))
 
 
-def frequencies(encoded: DataFrame) -> ans.Table:
+def frequencies(encoded: DataFrame, kind: str) -> ans.Table:
     """The shared table over all documents; its size is bounded by the tokenizer's vocabulary."""
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")
+            ids, _ = subwords.from_id_lists(batch.column("ids"), kind)
             more = np.bincount(ids, minlength=len(total))
             more[:len(total)] += total
             total = more
@@ -62,21 +61,21 @@ def write(documents: DataFrame, folder: str, tokenizer: str) -> None:
     Null texts count as empty; an empty text is its end id alone.  A document
     always lies whole in one block.
     """
-    spark = documents.sparkSession
+    spark, kind = documents.sparkSession, subwords.id_type(tokenizer)
     encoded = settings.checkpointed(tokens(documents, tokenizer))
-    shared = frequencies(encoded)
+    shared = frequencies(encoded, kind)
     spark.createDataFrame(pa.table({"id": shared.symbols.astype(np.int64), "n": shared.frequencies.astype(np.int64)})) \
         .coalesce(1).write.parquet(f"{folder}/table")
 
     def pack(batches):
-        part, start, rows, size = TaskContext.get().partitionId(), 0, [], 0
+        part, start, rows, size, width = TaskContext.get().partitionId(), 0, [], 0, int(kind[-1])
 
         def block():
-            ids = np.frombuffer(b"".join(x for _, x in rows), "<u4")
+            ids = np.frombuffer(b"".join(x for _, x in rows), kind)
             coded = ans.encode(ids, shared)
             return pa.RecordBatch.from_pylist([vars(coded) | {
                 "part": part, "start": start, "doc_ids": [k for k, _ in rows],
-                "doc_tokens": [len(x) // 4 for _, x in rows]}], schema=schema)
+                "doc_tokens": [len(x) // width for _, x in rows]}], schema=schema)
 
         schema = pa.schema([("part", pa.int64()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                             ("doc_tokens", pa.list_(pa.int64())), ("size", pa.int64()), ("lanes", pa.int32()),
@@ -85,7 +84,7 @@ def write(documents: DataFrame, folder: str, tokenizer: str) -> None:
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
                 rows.append((doc_id, ids))
-                size += len(ids) // 4
+                size += len(ids) // width
                 if size >= BLOCK_TOKENS:
                     yield block()
                     start, rows, size = start + size, [], 0
@@ -97,7 +96,10 @@ def write(documents: DataFrame, folder: str, tokenizer: str) -> None:
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode a token folder: (doc_id, start, ids), with start the number of ids of all documents before it."""
+    """Decode a token folder: (doc_id, start, ids), with start the number of ids of all documents before it.
+
+    Ids are little-endian 32-bit integers.
+    """
     rows = spark.read.parquet(f"{folder}/table").toPandas().sort_values("id")
     shared = ans.Table(rows["id"].to_numpy().astype(np.uint32), rows["n"].to_numpy().astype(np.uint64))
     blocks = spark.read.schema(BLOCK).parquet(f"{folder}/blocks")
@@ -109,11 +111,11 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 block = ans.Block(*(row[x] for x in ("size", "lanes", "every", "words", "places", "states", "crc32")))
-                ids = ans.decode(block, shared).astype("<u4").view(np.uint8)
+                ids = ans.decode(block, shared)
                 ends = np.cumsum([0, *row["doc_tokens"]])
                 yield pa.record_batch([
                     pa.array(row["doc_ids"], pa.int64()), pa.array(row["before"] + row["start"] + ends[:-1]),
-                    text.from_utf8(ids, ends * 4).view(pa.large_binary()).cast(pa.binary()),
+                    subwords.id_lists(ids, ends, "<u4"),
                 ], ["doc_id", "start", "ids"])
 
     return blocks.join(F.broadcast(before), "part").mapInArrow(unpack, "doc_id long, start long, ids binary")
