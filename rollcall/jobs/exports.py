@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from rollcall.jobs import sql_parts as q
 from rollcall.operators import exports as ex
 from rollcall.operators import history as hist
 from rollcall.operators import reshape
+from rollcall.settings import checkpointed, new_run_dir
 from rollcall.sources.tables import Tables
 
 
@@ -23,18 +26,39 @@ def export_month(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PRE
 EXPORT_MONTH_SQL = f"SELECT file_id, file_name, export_month, reason FROM ({q.EXPORT_MONTHS}) t"
 
 
-def catalog_exports(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Each team's candidate workbooks with export month, oldest-first rank and verdict."""
-    return ex.catalog_exports(Tables(spark, tables_dir).export_files, prefix)
+def write_report(rows: DataFrame, name: str, reports_dir: str | None) -> None:
+    """Write rows for the people who look after the exports, as table ``name`` in ``reports_dir``.
+
+    Without a folder the table goes to a new one under the shared root.
+    """
+    folder = reports_dir or new_run_dir(rows.sparkSession, "reports")
+    rows.write.mode("overwrite").parquet(os.path.join(folder, name))
+
+
+def catalog_exports(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX,
+                    reports_dir: str | None = None) -> DataFrame:
+    """Each team's candidate workbooks with export month, oldest-first rank and verdict.
+
+    Writes ``invalid_files``: all invalid names of a team together.
+    """
+    catalog = checkpointed(ex.catalog_exports(Tables(spark, tables_dir).export_files, prefix))
+    write_report(ex.catalog_rejects(catalog), "invalid_files", reports_dir)
+    return catalog
 
 
 CATALOG_EXPORTS_SQL = f"SELECT * FROM ({q.CATALOG}) t"
 
 
-def validate_exports(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Status of every landed file and whether its team can be loaded."""
+def validate_exports(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX,
+                     reports_dir: str | None = None) -> DataFrame:
+    """Status of every landed file and whether its team can be loaded.
+
+    Writes ``quarantine``: the rejected teams with all their offending files.
+    """
     t = Tables(spark, tables_dir)
-    return ex.validate_exports(t.export_files, reshape.header_timestamps(t.sheet_rows), prefix)
+    validated = checkpointed(ex.validate_exports(t.export_files, reshape.header_timestamps(t.sheet_rows), prefix))
+    write_report(ex.quarantined_teams(validated), "quarantine", reports_dir)
+    return validated
 
 
 VALIDATE_EXPORTS_SQL = f"SELECT * FROM ({q.VALIDATED}) t"
@@ -114,9 +138,14 @@ SELECT DISTINCT session_date, dayname(session_date) AS session_day_of_week
 FROM ({q.HEADERS}) t WHERE is_session"""
 
 
-def extract_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each export's session columns with cleaned name and date."""
-    return reshape.extract_sessions(Tables(spark, tables_dir).sheet_rows)
+def extract_sessions(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Each export's session columns with cleaned name and date.
+
+    Writes ``without_sessions``: the files that have no session column.
+    """
+    rows = Tables(spark, tables_dir).sheet_rows
+    write_report(reshape.files_without_sessions(rows), "without_sessions", reports_dir)
+    return reshape.extract_sessions(rows)
 
 
 EXTRACT_SESSIONS_SQL = f"SELECT file_id, col_idx, session_name, session_date FROM ({q.SESSIONS}) t"
@@ -149,10 +178,16 @@ def unpivot_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
 UNPIVOT_ATTENDANCE_SQL = f"SELECT * FROM ({q.UNPIVOTED}) t"
 
 
-def ingest_exports(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Ranked tidy observations of every accepted team's loadable exports."""
+def ingest_exports(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX,
+                   reports_dir: str | None = None) -> DataFrame:
+    """Ranked tidy observations of every accepted team's loadable exports.
+
+    Writes ``quarantine``: the rejected teams with all their offending files.
+    """
     t = Tables(spark, tables_dir)
-    return hist.ingest_exports(t.export_files, t.sheet_rows, prefix)
+    files = ex.loadable_files(validate_exports(spark, tables_dir, prefix, reports_dir),
+                              ex.catalog_exports(t.export_files, prefix))
+    return hist.ingest_exports(t.export_files, t.sheet_rows, prefix, files)
 
 
 INGEST_EXPORTS_SQL = f"SELECT * FROM ({q.INGESTED}) t"
@@ -215,7 +250,7 @@ WITH l AS ({q.LOADABLE}),
      c AS (SELECT file_id, min(n) AS lo, max(n) AS hi FROM per_name GROUP BY file_id)
 SELECT l.team_id, l.file_id, l.file_name,
        coalesce(a.rows_total, 0) AS rows_total, coalesce(a.members, 0) AS members,
-       coalesce(s.sessions, 0) AS sessions, coalesce(s.session_columns, 0) AS session_columns,
+       CASE WHEN a.members > 0 THEN s.sessions ELSE 0 END AS sessions, coalesce(s.session_columns, 0) AS session_columns,
        coalesce(a.attended_total, 0) AS attended_total, a.first_session, a.last_session,
        (c.lo IS NULL OR (c.lo = s.session_columns AND c.hi = s.session_columns)) AS complete
 FROM l LEFT JOIN s USING (file_id) LEFT JOIN a USING (file_id) LEFT JOIN c USING (file_id)"""

@@ -41,7 +41,7 @@ def _strict_object(text):
 
     try:
         value = json.loads(text, parse_constant=no_constants)
-    except ValueError:
+    except (ValueError, RecursionError):  # nesting beyond the parser's depth is no answer either
         return None
     if not isinstance(value, dict):
         return None
@@ -152,6 +152,23 @@ def _candidates(names: DataFrame, known: DataFrame) -> DataFrame:
     return pairs.join(left, "input").join(bounded_broadcast(right), "known")
 
 
+def _candidates_by_length(names: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (input name, known name) whose normalised lengths allow a similarity of ``threshold``.
+
+    An edit distance is never below the difference in length, so no pair is
+    lost.  The known names are a small lookup of labels.
+    """
+    left = names.select("input", normalised_name(F.col("input")).alias("in_norm"),
+                        cleaned_name(F.col("input")).alias("in_clean"))
+    right = known.select("known", normalised_name(F.col("known")).alias("kn_norm"), *[
+        c for c in known.columns if c != "known"])
+    size = F.length("in_norm")
+    fitting = F.sequence(F.floor(size * threshold).cast("int"), F.ceil(size / threshold).cast("int"))
+    return (left.withColumn("length", F.explode(fitting))
+            .join(bounded_broadcast(right.withColumn("length", F.length("kn_norm"))), "length")
+            .where(F.col("input") != F.col("known")).drop("length"))
+
+
 def _best(pairs: DataFrame) -> DataFrame:
     """Per input: highest similarity, then closest case-sensitive spelling, then first name."""
     score = similarity(F.col("in_norm"), F.col("kn_norm"))
@@ -193,7 +210,7 @@ def category_labels(type_lookup: DataFrame) -> DataFrame:
 def _word_votes(labels: DataFrame) -> DataFrame:
     """Share of each category among the labelled names containing a word."""
     words = labels.select(F.explode(F.split(normalised_name(F.col("known")), " ")).alias("word"), "category") \
-        .where(F.length("word") >= 3)
+        .where(F.col("word") != "")
     per = words.groupBy("word", "category").agg(F.count(F.lit(1)).alias("n"))
     return per.select("word", "category", "n")
 
@@ -209,7 +226,7 @@ def suggest_categories(uncategorized: DataFrame, type_lookup: DataFrame,
     """
     labels = category_labels(type_lookup)
     names = uncategorized.select(F.col("session_name").alias("input")).distinct()
-    best = _best(_candidates(names, labels))
+    best = _best(_candidates_by_length(names, labels, threshold))
     votes = _word_votes(labels)
     words = names.select("input", F.explode(F.split(normalised_name(F.col("input")), " ")).alias("word"))
     tallied = words.join(bounded_broadcast(votes), "word").groupBy("input", "category") \

@@ -158,7 +158,8 @@ def export_profile(observations: DataFrame, sessions: DataFrame, files: DataFram
         "team_id", "file_id", "file_name",
         F.coalesce("rows_total", zero).alias("rows_total"),
         F.coalesce("members", zero).alias("members"),
-        F.coalesce("sessions", zero).alias("sessions"),
+        # A file without members has session columns but no observed session.
+        F.when(F.col("members") > 0, F.col("sessions")).otherwise(zero).alias("sessions"),
         F.coalesce("session_columns", zero).alias("session_columns"),
         F.coalesce("attended_total", zero).alias("attended_total"),
         "first_session", "last_session",

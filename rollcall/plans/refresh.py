@@ -49,10 +49,13 @@ class Landing:
         return ex.quarantined_teams(self.validated)
 
 
-def write_outputs(detail: DataFrame, store: RefreshStore) -> None:
-    """Write each team's detail and its session summary, replacing those teams' outputs."""
-    write_detail(detail, store.detail_path)
-    write_summary(session_summary(detail), store.summary_path)
+def write_outputs(detail: DataFrame, store: RefreshStore, teams: DataFrame | None = None) -> None:
+    """Write each team's detail and its session summary, replacing those teams' outputs.
+
+    ``teams`` names teams whose outputs are replaced even if they have no rows.
+    """
+    write_detail(detail, store.detail_path, teams)
+    write_summary(session_summary(detail), store.summary_path, teams)
 
 
 def full_refresh(landing: Landing, name_lookup: DataFrame, store: RefreshStore,
@@ -72,9 +75,9 @@ def full_refresh(landing: Landing, name_lookup: DataFrame, store: RefreshStore,
     # Renaming is a broadcast lookup over the stored rows: cheap and
     # deterministic, so it is recomputed rather than stored again.
     detail = apply_name_mappings(raw, name_lookup)
-    write_outputs(detail, store)
+    write_outputs(detail, store, accepted)
     names = landing.catalog.join(accepted, "team_id", "left_semi").select("team_id", "file_name")
-    store.replace_ledger(names)
+    store.replace_ledger(names, accepted)
     return detail
 
 

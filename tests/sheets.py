@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.schemas import EXPORT_FILES, SHEET_ROWS
 
-HEADER = ["Name", "Unnamed: 6", "2024-03-09 14:00:00", "2024-03-09 08:00:00"]
-NAMES = [None, None, "Session A*", "Session B*"]
 
 
-def wide_export(file_id: int, rows: list[list], header=HEADER, names=NAMES) -> list[tuple]:
+def wide_export(file_id: int, rows: list[list], header: list, names: list) -> list[tuple]:
     out = [(file_id, 0, header), (file_id, 1, names)]
     out += [(file_id, i + 2, r) for i, r in enumerate(rows)]
     return out

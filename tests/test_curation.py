@@ -16,9 +16,10 @@ DECISIONS = ("decision_id bigint, kind string, key string, suggested string, res
 
 # Made-up answers of a suggestion tool, in the shapes it is known to produce.
 ANSWERS = [
-    '{"a": "b"}',
-    '```json\n{"a": "b"}\n```',
-    '```\n{"a": "b"}\n```',
+    '{"Lunch jog": "Run", "TT 10": null}',
+    'Two found:```json {"Row*": "Rowing"} ```and no more',
+    '```\n[1, 2]\n``` {"Spin": "Bike \\u00e9"}',
+    "[" * 100_000,
     'Here you go:\n{"a": "b"}\nThanks',
     "",
     "No matches found.",
@@ -49,7 +50,7 @@ def brute_force(text):
     for c in candidates:
         try:
             value = json.loads(c, parse_constant=lambda x: (_ for _ in ()).throw(ValueError(x)))
-        except ValueError:
+        except (ValueError, RecursionError):
             continue
         if isinstance(value, dict):
             return [(k, v if isinstance(v, str) or v is None else json.dumps(v)) for k, v in value.items()]
@@ -120,3 +121,10 @@ def test_new_names_are_cleaned(spark):
     got = {r.raw_session_name: (r.suggested, r.is_new) for r in cu.suggest_name_mappings(unmapped, canonical).collect()}
     assert got == {"  Winter Social 🎄 (members only)  ": ("Winter Social", True), "Long Rn": ("Long Run", False)}
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_categories_use_short_words_and_every_close_label(spark):
+    types = spark.createDataFrame([("TT north", "Bike"), ("TT south", "Bike"), ("abcde", "Swim")], "key string, value string")
+    names = spark.createDataFrame([("axcye",), ("Evening TT lap",), ("zzzz",)], "session_name string")
+    found = {r.session_name: (r.category, round(r.score, 3)) for r in cu.suggest_categories(names, types).collect()}
+    assert found == {"axcye": ("Swim", 0.6), "Evening TT lap": ("Bike", 0.5), "zzzz": ("Other", 0.0)}

@@ -75,3 +75,10 @@ def test_series_labels(spark):
     df = spark.createDataFrame([("Long Run 🏃", "Saturday")], "s string, d string")
     r = df.select(series_label(F.col("s"), F.col("d")), short_series_label(F.col("s"), F.col("d"))).first()
     assert tuple(r) == ("Long Run 🏃 (Saturday)", "Long Run 🏃 (Sat)")
+
+
+def test_long_numbers_keep_every_digit(spark):
+    cells = ["0.99999999999999999999", "9007199254740993", "-12.5", ".7", "25e-1", "+3."]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")
+    found = [r.n for r in df.select("i", coerce_attended(F.col("cell")).alias("n")).orderBy("i").collect()]
+    assert found == [0, 9007199254740993, -12, 0, 2, 3]

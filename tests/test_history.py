@@ -27,22 +27,25 @@ def test_same_named_columns_on_one_day_keep_the_leftmost(spark):
     assert [r.attended for r in hist.dedupe_oldest_wins(df).collect()] == [0]
 
 
-def test_merge_keeps_saved_rows_and_adds_new_keys(spark):
-    saved = spark.createDataFrame([(1, "Alice", "Run", D, "Wednesday", 1), (1, "Alice", "Run", D, "Wednesday", 0)],
-                                  DETAIL)
-    new = spark.createDataFrame([(1, "Alice", "Run", D, "Wednesday", 0), (1, "Bob", "Run", D, "Wednesday", 1),
-                                 (2, "Cy", "Run", D, "Wednesday", 1)], DETAIL)
-    merged = {(r.team_id, r.name): r.attended for r in hist.merge_with_existing(saved, new, "2030-01-01").collect()}
-    assert merged == {(1, "Alice"): 1, (1, "Bob"): 1, (2, "Cy"): 1}
-    again = hist.merge_with_existing(hist.merge_with_existing(saved, new, "2030-01-01"), new, "2030-01-01")
-    assert sorted(again.collect()) == sorted(hist.merge_with_existing(saved, new, "2030-01-01").collect())
-
-
-def test_cut_drops_the_cutoff_day_itself(spark):
-    rows = [(1, "A", "Run", dt.date(2024, 1, 9), "Tuesday", 1), (1, "A", "Run", dt.date(2024, 1, 10), "Wednesday", 1),
-            (1, "A", "Run", dt.date(2099, 12, 31), "Thursday", 1)]
-    df = spark.createDataFrame(rows, DETAIL)
-    assert [r.session_date for r in hist.drop_future_sessions(df, "2024-01-10").collect()] == [dt.date(2024, 1, 9)]
+def test_saved_keys_take_nothing_from_new_exports(spark):
+    """Two teams share a member name; team 5 has a repeated key, whose greatest value counts."""
+    may, june = dt.date(2022, 5, 7), dt.date(2022, 6, 4)
+    saved = spark.createDataFrame([(5, "Kim", "Lake", may, "Saturday", 0), (5, "Kim", "Lake", may, "Saturday", 2),
+                                   (6, "Kim", "Lake", june, "Saturday", 0)], DETAIL)
+    new = spark.createDataFrame([(5, "Kim", "Lake", may, "Saturday", 1), (5, "Kim", "Lake", june, "Saturday", 1),
+                                 (6, "Kim", "Lake", june, "Saturday", 1), (6, "Kim", "lake", june, "Saturday", 1)],
+                                DETAIL)
+    once = hist.merge_with_existing(saved, new, "2023-01-01")
+    assert sorted((r.team_id, r.session_name, r.session_date.month, r.attended) for r in once.collect()) == [
+        (5, "Lake", 5, 2), (5, "Lake", 6, 1), (6, "Lake", 6, 0), (6, "lake", 6, 1)]
+    assert sorted(hist.merge_with_existing(once, new, "2023-01-01").collect()) == sorted(once.collect())
+
+
+def test_sessions_from_the_cutoff_on_are_dropped(spark):
+    days = [dt.date(2020, 2, 28), dt.date(2020, 2, 29), dt.date(2020, 3, 1)]
+    df = spark.createDataFrame([(8, "Lou", "Gym", day, "", 1) for day in days], DETAIL)
+    kept = [hist.drop_future_sessions(df, cut).count() for cut in ("2020-02-28", "2020-02-29", "2020-03-02")]
+    assert kept == [0, 1, 3]
 
 
 def test_conflicts_report_the_kept_value(spark):

@@ -5,19 +5,19 @@ import datetime as dt
 from rollcall.operators import reshape
 from sheets import wide_export, sheet_rows
 
-MEMBERS = [["Alice", None, "1", None], ["Bob", None, None, "1"], ["Charlie", None, "1", "1"],
-           ["*Attendance has not been confirmed", None, None, None]]
-
-
-def test_wide_export_melts_to_six_rows(spark):
-    rows = sheet_rows(spark, wide_export(1, MEMBERS))
-    tidy = reshape.unpivot_attendance(rows).collect()
-    assert len(tidy) == 6
-    assert sum(r.attended for r in tidy) == 4
-    assert {r.session_day_of_week for r in tidy} == {"Saturday"}
-    assert {r.session_date for r in tidy} == {dt.date(2024, 3, 9)}
-    assert {r.session_name for r in tidy} == {"Session A", "Session B"}
-    assert {r.name for r in tidy} == {"Alice", "Bob", "Charlie"}
+
+def test_every_member_gets_a_row_for_every_session(spark):
+    header = ["Name", "Phone", "2023-11-05T07:30:00", "Group", "2023-10-31 19:15:00", "2023-10-31 06:00:00"]
+    names = [None, None, " Long ride ** ", None, None, "Track\u00a0*"]
+    members = [["Ines", "555", "2", "adults", "x", "1.9"], ["Odd", None, " 1 "]]
+    tidy = reshape.unpivot_attendance(sheet_rows(spark, wide_export(7, members, header, names))).collect()
+    assert sorted((r.name, r.session_name, r.session_date, r.session_day_of_week, r.attended) for r in tidy) == [
+        ("Ines", "Long ride", dt.date(2023, 11, 5), "Sunday", 2),
+        ("Ines", "Track", dt.date(2023, 10, 31), "Tuesday", 1),
+        ("Ines", "nan", dt.date(2023, 10, 31), "Tuesday", 0),
+        ("Odd", "Long ride", dt.date(2023, 11, 5), "Sunday", 1),
+        ("Odd", "Track", dt.date(2023, 10, 31), "Tuesday", 0),
+        ("Odd", "nan", dt.date(2023, 10, 31), "Tuesday", 0)]
 
 
 def test_member_rows_keep_names_exactly(spark):
