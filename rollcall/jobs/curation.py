@@ -58,7 +58,7 @@ _TYPE_CHANGES = f"""
   SELECT key, CASE action WHEN 'accept' THEN suggested ELSE answer END AS value
   FROM ({_LATEST_DECISIONS}) d WHERE kind = 'category' AND action <> 'skip'"""
 
-_NAMES_AFTER = f"""
+NAMES_AFTER = f"""
   SELECT key, value FROM ({q.NAME_LOOKUP}) l WHERE key NOT IN (SELECT key FROM ({_NAME_CHANGES}) c)
   UNION ALL SELECT key, value FROM ({_NAME_CHANGES}) c"""
 
@@ -67,7 +67,7 @@ _TYPES_AFTER = f"""
   UNION ALL SELECT key, value FROM ({_TYPE_CHANGES}) c"""
 
 APPLY_REVIEW_DECISIONS_SQL = f"""
-SELECT 'name_mappings' AS lookup, key, value FROM ({_NAMES_AFTER}) a
+SELECT 'name_mappings' AS lookup, key, value FROM ({NAMES_AFTER}) a
 UNION ALL
 SELECT 'session_types' AS lookup, key, value FROM ({_TYPES_AFTER}) b"""
 
@@ -112,7 +112,7 @@ def curate_session_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CURATE_SESSION_NAMES_SQL = f"""
-SELECT key AS raw_session_name, value AS parsed_session_name FROM ({_NAMES_AFTER}) t"""
+SELECT key AS raw_session_name, value AS parsed_session_name FROM ({NAMES_AFTER}) t"""
 
 
 def curate_categories(spark: SparkSession, tables_dir: str) -> DataFrame:

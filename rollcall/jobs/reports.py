@@ -1,4 +1,8 @@
-"""Report jobs: facts, filters, KPIs, trends, session detail and choices."""
+"""Report jobs: facts, filters, KPIs, trends, session detail and choices.
+
+Reports take the choices of :func:`filter_facts` as keywords; the two trends
+also take series labels per category.
+"""
 
 from __future__ import annotations
 
@@ -43,17 +47,21 @@ SELECT session_date, CAST(year(session_date) AS INTEGER) AS year, CAST(month(ses
 FROM (SELECT DISTINCT session_date FROM attendance_history) d"""
 
 
-def filter_facts(spark: SparkSession, tables_dir: str, categories=None, start=None, end=None) -> DataFrame:
-    """Facts of the chosen categories (default: all but NA and Other) and date range."""
-    return rp.filter_facts(report_facts(spark, tables_dir), categories, start, end)
+def filter_facts(spark: SparkSession, tables_dir: str, categories=None, start=None, end=None,
+                 facts: DataFrame | None = None) -> DataFrame:
+    """Facts of the chosen categories (default: all but NA and Other) and date range.
+
+    ``facts`` is the stored table of an earlier :func:`build_report_facts`, if there is one.
+    """
+    return rp.filter_facts(report_facts(spark, tables_dir) if facts is None else facts, categories, start, end)
 
 
 FILTER_FACTS_SQL = f"SELECT * FROM ({q.FILTERED_FACTS}) t"
 
 
-def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpis(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Headline figures per team over the default filtered facts."""
-    return rp.kpis(filter_facts(spark, tables_dir))
+    return rp.kpis(filter_facts(spark, tables_dir, **choices))
 
 
 KPIS_SQL = f"""
@@ -62,9 +70,10 @@ SELECT team_id, count(*) AS sessions, CAST(sum(attended) AS BIGINT) AS total_att
 FROM ({q.FILTERED_FACTS}) f GROUP BY team_id"""
 
 
-def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, tables_dir: str, labels=None, **choices) -> DataFrame:
     """Mean attendance per month and session series."""
-    return rp.monthly_trend(filter_facts(spark, tables_dir))
+    facts = filter_facts(spark, tables_dir, **choices)
+    return rp.monthly_trend(facts if labels is None else rp.filter_labels(facts, labels))
 
 
 MONTHLY_TREND_SQL = f"""
@@ -73,9 +82,10 @@ SELECT team_id, year_month, session_name, session_day_of_week, category, avg(att
 FROM ({q.FILTERED_FACTS}) f GROUP BY ALL"""
 
 
-def yoy_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yoy_series(spark: SparkSession, tables_dir: str, labels=None, **choices) -> DataFrame:
     """Mean attendance per calendar month, year and series, for year-over-year charts."""
-    return rp.yoy_series(filter_facts(spark, tables_dir))
+    facts = filter_facts(spark, tables_dir, **choices)
+    return rp.yoy_series(facts if labels is None else rp.filter_labels(facts, labels))
 
 
 YOY_SERIES_SQL = f"""
@@ -86,9 +96,9 @@ FROM ({q.FILTERED_FACTS}) f
 GROUP BY team_id, year, month, session_name, session_day_of_week, category"""
 
 
-def session_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def session_detail(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Per series: rounded mean, total, count, max and min, highest total first."""
-    return rp.session_detail(filter_facts(spark, tables_dir))
+    return rp.session_detail(filter_facts(spark, tables_dir, **choices))
 
 
 SESSION_DETAIL_SQL = f"""
@@ -119,9 +129,9 @@ SELECT team_id, kind, category, value,
 FROM v"""
 
 
-def list_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def list_sessions(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Filtered facts newest first, numbered per team."""
-    return rp.list_sessions(filter_facts(spark, tables_dir))
+    return rp.list_sessions(filter_facts(spark, tables_dir, **choices))
 
 
 LIST_SESSIONS_SQL = f"""
@@ -140,3 +150,23 @@ SELECT session_name, session_day_of_week,
        session_name || ' (' || session_day_of_week || ')' AS label,
        session_name || ' (' || substr(session_day_of_week, 1, 3) || ')' AS short_label
 FROM (SELECT DISTINCT session_name, session_day_of_week FROM ({q.MAPPED_HISTORY}) d) t"""
+
+
+def attendance_update(spark: SparkSession, tables_dir: str, month: str | None = None,
+                      facts: DataFrame | None = None) -> DataFrame:
+    """Monthly update per team: means per series and category, and how they changed."""
+    return rp.attendance_update(report_facts(spark, tables_dir) if facts is None else facts, month)
+
+
+ATTENDANCE_UPDATE_SQL = f"""
+WITH f AS (SELECT *, year * 12 + month AS m, max(year * 12 + month) OVER (PARTITION BY team_id) AS now
+           FROM ({q.FACTS}) x WHERE category IN ('Swim', 'Bike', 'Run', 'S&C')),
+     l AS (SELECT team_id, 'series' AS level, category, session_name, session_day_of_week, attended, now - m AS age FROM f
+           UNION ALL SELECT team_id, 'category', category, '', '', attended, now - m FROM f),
+     g AS (SELECT team_id, level, category, session_name, session_day_of_week,
+                  round_even(avg(attended) FILTER (WHERE age = 0) * 10, 0) / 10 AS current,
+                  round_even(avg(attended) FILTER (WHERE age = 1) * 10, 0) / 10 AS last_month,
+                  round_even(avg(attended) FILTER (WHERE age = 12) * 10, 0) / 10 AS last_year
+           FROM l GROUP BY ALL)
+SELECT *, current - last_month AS vs_last_month, current - last_year AS vs_last_year
+FROM g WHERE current IS NOT NULL OR last_month IS NOT NULL"""

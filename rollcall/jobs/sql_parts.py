@@ -133,12 +133,12 @@ ACTIVE_MAPPINGS = f"""
   SELECT key, value FROM ({NAME_LOOKUP}) l WHERE value IS NOT NULL AND value <> '__SKIP__'"""
 
 
-def mapped(detail_sql: str) -> str:
-    """``detail_sql`` with session names renamed by the active mappings."""
+def mapped(detail_sql: str, mappings: str = ACTIVE_MAPPINGS) -> str:
+    """``detail_sql`` with session names renamed by the active mappings, or by others."""
     return f"""
   SELECT d.team_id, d.name, coalesce(m.value, d.session_name) AS session_name, d.session_date,
          d.session_day_of_week, d.attended
-  FROM ({detail_sql}) d LEFT JOIN ({ACTIVE_MAPPINGS}) m ON d.session_name = m.key"""
+  FROM ({detail_sql}) d LEFT JOIN ({mappings}) m ON d.session_name = m.key"""
 
 
 MAPPED_HISTORY = mapped("SELECT * FROM attendance_history")

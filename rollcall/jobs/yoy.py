@@ -1,4 +1,9 @@
-"""Year-over-year jobs with the default selection (all sessions) and six months."""
+"""Year-over-year jobs.
+
+Their keywords are ``n`` (months compared, 6 by default), ``selections``
+(session names per category, all by default) and ``facts`` (the stored report
+facts, if there are any).
+"""
 
 from __future__ import annotations
 
@@ -13,11 +18,12 @@ from rollcall.settings import checkpointed
 class _Yoy:
     """The chain of year-over-year steps over one set of facts, built lazily."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, n: int = yoy.DEFAULT_MONTHS, selections=None):
+    def __init__(self, spark: SparkSession, tables_dir: str, n: int = yoy.DEFAULT_MONTHS, selections=None,
+                 facts: DataFrame | None = None):
         self.n = n
         # Every step reads the facts; they are stored once (one row per
         # session, far smaller than the member rows they come from).
-        self.facts = checkpointed(report_facts(spark, tables_dir))
+        self.facts = checkpointed(report_facts(spark, tables_dir)) if facts is None else facts
         self.selected = yoy.select_series(self.facts, selections)
         self.window = yoy.trailing_months(self.facts, self.selected, n)
         self.comparison_facts = yoy.restrict_to_comparison_months(self.facts, self.selected, self.window)
@@ -28,9 +34,9 @@ class _Yoy:
         self.ordered = yoy.order_report_rows(self.comparison, self.selected)
 
 
-def select_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def select_series(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Sessions shown in the year-over-year summary, per team and category."""
-    return _Yoy(spark, tables_dir).selected
+    return _Yoy(spark, tables_dir, **choices).selected
 
 
 _SELECTED = f"""
@@ -40,9 +46,9 @@ WHERE category IN ('Swim', 'Bike', 'Run', 'S&C')"""
 SELECT_SERIES_SQL = f"SELECT * FROM ({_SELECTED}) t"
 
 
-def trailing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trailing_months(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Each team's comparison window: six months up to its latest selected session."""
-    return _Yoy(spark, tables_dir).window
+    return _Yoy(spark, tables_dir, **choices).window
 
 
 _WINDOW = f"""
@@ -57,9 +63,9 @@ FROM (SELECT team_id, max(year(session_date) * 12 + month(session_date) - 1) AS
 TRAILING_MONTHS_SQL = f"SELECT * FROM ({_WINDOW}) t"
 
 
-def restrict_to_comparison_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+def restrict_to_comparison_months(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Selected facts in the window months or a year earlier."""
-    return _Yoy(spark, tables_dir).comparison_facts
+    return _Yoy(spark, tables_dir, **choices).comparison_facts
 
 
 _RESTRICTED = f"""
@@ -73,9 +79,9 @@ WHERE (f.team_id, f.session_name) IN (SELECT team_id, session_name FROM ({_SELEC
 RESTRICT_TO_COMPARISON_MONTHS_SQL = f"SELECT * FROM ({_RESTRICTED}) t"
 
 
-def yoy_monthly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yoy_monthly_means(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Rounded mean per series and month for the year-over-year summary."""
-    return _Yoy(spark, tables_dir).means
+    return _Yoy(spark, tables_dir, **choices).means
 
 
 _MEANS = f"""
@@ -88,9 +94,9 @@ FROM ({_RESTRICTED}) r GROUP BY team_id, month_idx, session_name, session_day_of
 YOY_MONTHLY_MEANS_SQL = f"SELECT * FROM ({_MEANS}) t"
 
 
-def keep_active_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keep_active_series(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Monthly means of series that still run in the window."""
-    return _Yoy(spark, tables_dir).active
+    return _Yoy(spark, tables_dir, **choices).active
 
 
 _ACTIVE = f"""
@@ -102,9 +108,9 @@ WHERE (team_id, session_name, session_day_of_week) IN (
 KEEP_ACTIVE_SERIES_SQL = f"SELECT * FROM ({_ACTIVE}) t"
 
 
-def compare_prior_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_prior_year(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Current mean, mean a year earlier and their difference per series and month."""
-    return _Yoy(spark, tables_dir).comparison
+    return _Yoy(spark, tables_dir, **choices).comparison
 
 
 _COMPARISON = f"""
@@ -121,9 +127,9 @@ LEFT JOIN a p ON p.team_id = s.team_id AND p.session_name = s.session_name
 COMPARE_PRIOR_YEAR_SQL = f"SELECT * FROM ({_COMPARISON}) t"
 
 
-def delta_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delta_cell(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Each year-over-year cell as the summary shows it, with the change's direction."""
-    return _Yoy(spark, tables_dir).cells
+    return _Yoy(spark, tables_dir, **choices).cells
 
 
 _CELLS = f"""
@@ -140,9 +146,9 @@ FROM ({_COMPARISON}) c"""
 DELTA_CELL_SQL = f"SELECT * FROM ({_CELLS}) t"
 
 
-def order_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_report_rows(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Active series in report order per team."""
-    return _Yoy(spark, tables_dir).ordered
+    return _Yoy(spark, tables_dir, **choices).ordered
 
 
 _ORDERED = f"""
@@ -158,9 +164,9 @@ FROM (SELECT DISTINCT c.team_id, c.session_name, c.session_day_of_week, c.label,
 ORDER_REPORT_ROWS_SQL = f"SELECT * FROM ({_ORDERED}) t"
 
 
-def mark_category_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mark_category_breaks(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Where each category block starts in the ordered summary rows."""
-    return yoy.mark_category_breaks(_Yoy(spark, tables_dir).ordered)
+    return yoy.mark_category_breaks(_Yoy(spark, tables_dir, **choices).ordered)
 
 
 _MARKED = f"""
@@ -173,9 +179,9 @@ FROM (SELECT *, row_order = 1 OR lag(category) OVER (PARTITION BY team_id ORDER
 MARK_CATEGORY_BREAKS_SQL = f"SELECT * FROM ({_MARKED}) t"
 
 
-def yoy_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yoy_summary(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
     """Year-over-year table per team: series by the last six months."""
-    y = _Yoy(spark, tables_dir)
+    y = _Yoy(spark, tables_dir, **choices)
     return yoy.yoy_summary(y.ordered, y.cells, y.n)
 
 

@@ -183,3 +183,19 @@ def combined_session_names(sheet_rows: DataFrame, files: DataFrame,
     sessions = reshape.extract_sessions(sheet_rows, headers).where(F.col("session_date") < as_of_date(as_of))
     with_members = reshape.filter_member_rows(sheet_rows).select("file_id").distinct()
     return sessions.join(with_members, "file_id", "left_semi").select("session_name").distinct()
+
+
+def compare_details(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per session: members' records only in ``before`` (lost), only in ``after`` (added), or changed.
+
+    Repeated records count once, with their greatest value.  Sessions that are the same in both have no row.
+    """
+    both = before.select(*DETAIL_KEY, F.col("attended").alias("_before"), F.lit(None).cast("long").alias("_after")) \
+        .unionByName(after.select(*DETAIL_KEY, F.lit(None).cast("long").alias("_before"), F.col("attended").alias("_after")))
+    records = both.groupBy(*DETAIL_KEY).agg(F.max("_before").alias("_before"), F.max("_after").alias("_after"))
+    sessions = records.groupBy("team_id", "session_name", "session_date").agg(
+        F.count_if(F.col("_after").isNull()).alias("lost"), F.count_if(F.col("_before").isNull()).alias("added"),
+        F.count_if(F.col("_before") != F.col("_after")).alias("changed"),
+        F.coalesce(F.sum("_before"), F.lit(0)).alias("attended_before"),
+        F.coalesce(F.sum("_after"), F.lit(0)).alias("attended_after"))
+    return sessions.where("lost + added + changed > 0")

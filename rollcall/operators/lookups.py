@@ -55,6 +55,14 @@ def apply_name_mappings(detail: DataFrame, lookup: DataFrame, column: str = "ses
                            for c in detail.columns])
 
 
+def changed_mappings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(key, old, new)`` of the session names that two lookups rename differently."""
+    old, new = (active_mappings(lookup).withColumnRenamed("value", name) for lookup, name in ((before, "old"), (after, "new")))
+    both = old.join(new, "key", "full").select(
+        "key", F.coalesce("old", "key").alias("old"), F.coalesce("new", "key").alias("new"))
+    return both.where("old <> new")
+
+
 def attach_category(summary: DataFrame, types: DataFrame) -> DataFrame:
     """Add ``category`` by exact session name; missing, empty or ``NA`` gives ``Other``."""
     cats = bounded_broadcast(types.select(F.col("key").alias("_key"), F.col("value").alias("_category")))

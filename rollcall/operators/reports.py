@@ -8,12 +8,12 @@ member and session), so the windows here run over aggregated rows only.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.calendar import calendar_fields
+from rollcall.functions.calendar import calendar_fields, month_index
 from rollcall.functions.labels import round_mean, series_label, short_series_label
 from rollcall.operators.lookups import apply_name_mappings, attach_category
 from rollcall.operators.numbering import number_rows
@@ -22,6 +22,8 @@ from rollcall.operators.summaries import session_summary
 FACT_COLUMNS = ["team_id", "session_name", "session_date", "session_day_of_week", "attended",
                 "category", "year", "month", "month_name", "year_month"]
 EXCLUDED_BY_DEFAULT = ["NA", "Other"]
+# Categories with charts and summaries of their own, in report order.
+MAIN_CATEGORIES = ["Swim", "Bike", "Run", "S&C"]
 
 
 def build_report_facts(detail: DataFrame, name_lookup: DataFrame, type_lookup: DataFrame,
@@ -59,6 +61,20 @@ def filter_facts(facts: DataFrame, categories: Sequence[str] | None = None,
     return facts.where(keep)
 
 
+def filter_labels(facts: DataFrame, labels: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Facts of the main categories, each restricted to its chosen series labels.
+
+    A category without labels keeps all its series; a label that it lacks selects nothing.
+    """
+    keep = F.lit(False)
+    for category in MAIN_CATEGORIES:
+        chosen = F.col("category") == category
+        if labels and labels.get(category):
+            chosen &= series_label(F.col("session_name"), F.col("session_day_of_week")).isin(list(labels[category]))
+        keep |= chosen
+    return facts.where(keep)
+
+
 def _date(x: dt.date | str) -> dt.date:
     return x if isinstance(x, dt.date) else dt.date.fromisoformat(x)
 
@@ -143,3 +159,27 @@ def series_labels(mapped_detail: DataFrame) -> DataFrame:
         "session_name", "session_day_of_week",
         series_label(F.col("session_name"), F.col("session_day_of_week")).alias("label"),
         short_series_label(F.col("session_name"), F.col("session_day_of_week")).alias("short_label"))
+
+
+def attendance_update(facts: DataFrame, month: str | None = None) -> DataFrame:
+    """Mean attendance of a month per series and per category, against the month before and a year earlier.
+
+    ``month`` is ``yyyy-MM``; by default each team gets the month of its
+    latest session.  A series that stopped this month still shows.
+    """
+    facts = facts.where(F.col("category").isin(MAIN_CATEGORIES)).withColumn("_month", month_index(F.col("session_date")))
+    if month is None:
+        facts = facts.join(facts.groupBy("team_id").agg(F.max("_month").alias("_now")), "team_id")
+    else:
+        facts = facts.withColumn("_now", month_index(F.to_date(F.lit(f"{month}-01"))))
+    age = F.col("_now") - F.col("_month")
+    levels = F.inline(F.array(
+        F.struct(F.lit("series").alias("level"), "session_name", "session_day_of_week"),
+        F.struct(F.lit("category").alias("level"), F.lit("").alias("session_name"),
+                 F.lit("").alias("session_day_of_week"))))
+    means = (facts.where(age.isin(0, 1, 12)).select("team_id", "category", "attended", age.alias("_age"), levels)
+             .groupBy("team_id", "level", "category", "session_name", "session_day_of_week")
+             .agg(*[round_mean(F.avg(F.when(F.col("_age") == months, F.col("attended")))).alias(name)
+                    for name, months in (("current", 0), ("last_month", 1), ("last_year", 12))]))
+    return means.where("current is not null or last_month is not null").withColumns({
+        "vs_last_month": F.col("current") - F.col("last_month"), "vs_last_year": F.col("current") - F.col("last_year")})

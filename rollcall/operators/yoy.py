@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.calendar import month_index, month_label, month_start, weekday_index
 from rollcall.functions.labels import delta_cell, direction, round_mean, short_series_label
+from rollcall.operators.reports import MAIN_CATEGORIES
 from rollcall.settings import bounded_broadcast
 
-# Categories offered in the year-over-year summary, in report order.
-YOY_CATEGORIES = ["Swim", "Bike", "Run", "S&C"]
 # Sort rank of any other category in report order.
 OTHER_CATEGORY_RANK = 9
 DEFAULT_MONTHS = 6
@@ -25,7 +24,7 @@ SERIES = ["team_id", "session_name", "session_day_of_week"]
 
 
 def select_series(facts: DataFrame, selections: Mapping[str, Sequence[str]] | None = None,
-                  categories: Sequence[str] = YOY_CATEGORIES) -> DataFrame:
+                  categories: Sequence[str] = MAIN_CATEGORIES) -> DataFrame:
     """``(team_id, category, session_name)`` chosen for the summary.
 
     ``selections`` maps a category to the session names wanted; a category
@@ -116,7 +115,7 @@ def delta_cells(comparison: DataFrame) -> DataFrame:
         direction(F.col("delta")).alias("direction"))
 
 
-def category_rank(category, order: Sequence[str] = YOY_CATEGORIES):
+def category_rank(category, order: Sequence[str] = MAIN_CATEGORIES):
     """0 for the first category of ``order`` and so on; any other category ranks 9."""
     pos = F.array_position(F.array(*[F.lit(c) for c in order]), category)
     return F.when(pos > 0, pos - 1).otherwise(F.lit(OTHER_CATEGORY_RANK)).cast("int")

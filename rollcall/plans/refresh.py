@@ -21,11 +21,11 @@ from rollcall.functions.files import DEFAULT_PREFIX
 from rollcall.operators import exports as ex
 from rollcall.operators import history as hist
 from rollcall.operators import reshape
-from rollcall.operators.lookups import apply_name_mappings
+from rollcall.operators.lookups import apply_name_mappings, changed_mappings
 from rollcall.operators.summaries import session_summary
 from rollcall.plans.store import RefreshStore
 from rollcall.schemas import DETAIL_COLUMNS
-from rollcall.settings import checkpointed
+from rollcall.settings import bounded_broadcast, checkpointed
 from rollcall.sources.detail_text import write_detail, write_summary
 
 
@@ -148,3 +148,23 @@ def incremental_refresh(landing: Landing, name_lookup: DataFrame, store: Refresh
     detail = run.write_outputs()
     run.commit_ledger()
     return detail
+
+
+def rebuild_renamed_outputs(store: RefreshStore, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rewrite the outputs of every team whose detail differs between two name lookups.
+
+    Saved history and ledger stay as they are, and so do the outputs of other
+    teams.  Only rows whose name changes are compared: each counts once for its new
+    name and once against its old one, so names that merely swap places cancel out.
+    Returns the new session summary of the teams rebuilt.
+    """
+    history = store.history()
+    renamed = history.join(bounded_broadcast(changed_mappings(before, after)), F.col("session_name") == F.col("key"))
+    sides = F.inline(F.array(F.struct(F.col("old").alias("_name"), F.lit(-1).alias("_sign")),
+                             F.struct(F.col("new").alias("_name"), F.lit(1).alias("_sign"))))
+    rest = [c for c in DETAIL_COLUMNS if c != "session_name"]
+    teams = checkpointed(renamed.select(*rest, sides).groupBy(*rest, "_name").agg(F.sum("_sign").alias("_balance"))
+                         .where("_balance <> 0").select("team_id").distinct())
+    detail = apply_name_mappings(history.join(teams, "team_id", "left_semi"), after)
+    write_outputs(detail, store, teams)
+    return session_summary(detail)
