@@ -110,11 +110,11 @@ def merge_with_existing(existing: DataFrame, new: DataFrame,
     saved = existing.select(*DETAIL_COLUMNS, F.lit(True).alias("_saved"))
     added = new.select(*DETAIL_COLUMNS, F.lit(False).alias("_saved"))
     both = saved.unionByName(added).where(F.col("session_date") < cut)
-    merged = both.groupBy(*DETAIL_KEY, "session_day_of_week").agg(
+    merged = both.groupBy(*DETAIL_KEY).agg(
         F.max(F.when(F.col("_saved"), F.col("attended"))).alias("_saved_attended"),
         F.max(F.when(~F.col("_saved"), F.col("attended"))).alias("_new_attended"))
     out = merged.select(
-        *DETAIL_COLUMNS[:-1],
+        *DETAIL_KEY, day_of_week(F.col("session_date")).alias("session_day_of_week"),
         F.coalesce("_saved_attended", "_new_attended").alias("attended"),
         F.col("_saved_attended").isNull().alias("is_new"))
     return out if flag else out.drop("is_new")
