@@ -148,11 +148,13 @@ def searcher(query_ids: np.ndarray, queries: np.ndarray, length: float, centres:
         for batch in batches:
             ids, pivots = batch.column("vec_id").to_numpy(), batch.column("pivot").to_numpy()
             distance, vectors = batch.column("distance").to_numpy(), matrix(batch.column("vector"), queries.shape[1])
-            starts = np.unique(np.concatenate([np.arange(0, len(ids), RING_ROWS), np.flatnonzero(np.diff(pivots)) + 1]))
+            # Files of the index come in any order, so a batch can go on with smaller distances from the same pivot.
+            breaks = np.flatnonzero((np.diff(pivots) != 0) | (np.diff(distance) < 0)) + 1
+            starts = np.unique(np.concatenate([np.arange(0, len(ids), RING_ROWS), breaks])).astype(np.int64)
             rings = []
             for start, end in zip(starts, np.append(starts[1:], len(ids))):
-                own = apart[:, pivots[start]]
-                nearest = np.maximum(0, np.maximum(distance[start] - own, own - distance[end - 1]))
+                own, within = apart[:, pivots[start]], distance[start:end]
+                nearest = np.maximum(0, np.maximum(within.min() - own, own - within.max()))
                 rings.append((nearest.min(), start, end, nearest))
             for _, start, end, nearest in sorted(rings, key=lambda ring: ring[:2]):
                 radius = np.sqrt(np.maximum(0, squares - 2 * np.maximum(bound, best.scores[:, -1])))

@@ -178,6 +178,24 @@ def test_largest_inner_products_match_brute_force(spark):
     assert nearest.top_inner_products(table.where("false"), table).count() == 0
 
 
+def test_search_finds_near_copies_in_index_files_of_any_order():
+    draw = np.random.default_rng(4)
+    vectors = np.rint(1000 * np.repeat(draw.normal(size=(40, 8)), 50, axis=0) + draw.normal(size=(2000, 8)))
+    length = np.sqrt((vectors**2).sum(axis=1).max()) * (1 + 1e-9)
+    centres = nearest.lifted(vectors[:1], length)
+    distance = nearest.distances(nearest.lifted(vectors, length), centres)[:, 0]
+    files = np.array_split(np.argsort(distance), 7)
+    ids = np.concatenate(files[::-1])
+    batch = pa.record_batch([pa.array(ids), pa.array(vectors[ids].tolist()), pa.array(np.zeros(2000, np.int32)),
+                             pa.array(distance[ids])], ["vec_id", "vector", "pivot", "distance"])
+    asked = np.arange(0, 2000, 50)
+    search = nearest.searcher(asked, vectors[asked], length, centres, np.arange(2000)[::20], vectors[::20], 5)
+    found = {(r["query_id"], r["vec_id"]) for part in search([batch]) for r in part.to_pylist()}
+    for q in asked:
+        scores = vectors @ vectors[q]
+        assert {(q, i) for i in sorted(set(range(2000)) - {q}, key=lambda i: (-scores[i], i))[:5]} <= found
+
+
 def test_page_texts(spark):
     page = ("<html><head><title>t</title><style>p{}</style></head><body><header>Top</header><nav>a</nav>"
             "<article><h1>One &amp; two</h1><p>three\n <b>fo</b>ur<br>five<p class='ad'>buy<p>six < 7<aside>x</aside>"
