@@ -1,10 +1,11 @@
 """Packing documents into training sequences beside the documents they share rare words with.
 
-Every task packs its own input split, shard by shard.  A shard holds a BM25
-inverted index of its documents.  A seed document opens a window, the index
-returns its best unused neighbours, and these fill the window one after
-another; the document that crosses the end of the window is cut there, and
-seeds the next one.  So full windows hold no padding and nothing is shuffled.
+Documents are sorted by a key of their strongest ids, so that likely neighbours
+from the whole corpus meet in one shard.  A shard holds a BM25 inverted index
+of its documents.  A seed document opens a window, the index returns its best
+unused neighbours, and these fill the window one after another; the document
+that crosses the end of the window is cut there, and seeds the next one.  So
+full windows hold no padding.
 """
 
 from __future__ import annotations
@@ -15,11 +16,26 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall import settings
 from rollcall.llm import subwords, text
 
 WINDOW = 2048
 SHARD_TOKENS = 1_000_000
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+KEY_IDS = 4
+
+
+def document_terms(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's distinct ids and how often it has them: (document, id, times), sorted."""
+    owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+    keys, times = np.unique(owner << np.uint64(32) | ids, return_counts=True)
+    return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), times
+
+
+def bm25(rarity: np.ndarray, times: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Weight of ids in documents of the given length, which is 1 for the mean."""
+    return rarity * times * (SATURATION + 1) / (
+        times + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length))
 
 
 class Index:
@@ -27,17 +43,14 @@ class Index:
 
     def __init__(self, ids: np.ndarray, bounds: np.ndarray):
         count, sizes = len(bounds) - 1, np.diff(bounds)
-        owner = np.repeat(np.arange(count, dtype=np.uint64), sizes)
-        keys, times = np.unique(owner << np.uint64(32) | ids, return_counts=True)
-        docs, terms = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        docs, terms, times = document_terms(ids, bounds)
         found = np.bincount(terms)
         rarity = np.log((count - found + 0.5) / (found + 0.5))
         useful = rarity[terms] > 0
         docs, terms, times = docs[useful], terms[useful], times[useful]
         self.terms, self.rows = terms, np.searchsorted(docs, np.arange(count + 1))
         length = sizes / max(1, sizes.mean())
-        weight = rarity[terms] * times * (SATURATION + 1) / (
-            times + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length[docs]))
+        weight = bm25(rarity[terms], times, length[docs])
         order = np.argsort(terms, kind="stable")
         self.docs, self.weights = docs[order], weight[order]
         self.sizes = np.bincount(terms, minlength=len(found))
@@ -87,6 +100,69 @@ def closing_cuts(size: int) -> list[int]:
     return np.cumsum(cuts).tolist()[:-1]
 
 
+def content_keys(ids: np.ndarray, bounds: np.ndarray, rarity: np.ndarray, mean_size: float) -> pa.Array:
+    """The ``KEY_IDS`` strongest ids of each document, mixed and in ascending order, as sortable bytes.
+
+    As in a MinHash, two documents start with the same id as likely as they
+    share one of their strongest.  The other ids split what has the same start.
+    """
+    docs, terms, times = document_terms(ids, bounds)
+    weight = bm25(rarity[terms], times, (np.diff(bounds) / mean_size)[docs]).astype(np.float32)
+    # Positive floats sort like their bits, so the largest number holds the strongest id.
+    ranked = np.where(weight > 0, weight.view(np.uint32).astype(np.uint64) << np.uint64(32) | terms.astype(np.uint64), np.uint64(0))
+    starts = np.searchsorted(docs, np.arange(len(bounds) - 1))
+    strongest = np.zeros((len(starts), KEY_IDS), np.uint64)
+    for place in range(KEY_IDS if len(starts) else 0):
+        strongest[:, place] = np.maximum.reduceat(ranked, starts)
+        ranked[ranked == strongest[docs, place]] = 0
+    mixed = (strongest & np.uint64(0xFFFFFFFF)) * np.uint64(0x9E3779B1) & np.uint64(0xFFFFFFFF)
+    mixed[strongest == 0] = 0xFFFFFFFF
+    return subwords.id_lists(np.sort(mixed, axis=1).ravel(), np.arange(len(starts) + 1) * KEY_IDS, ">u4")
+
+
+def by_content(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """Rows (doc_id, ids), sorted and dealt to tasks by content; ids are as narrow as the tokenizer allows."""
+    kind, size = subwords.id_type(tokenizer), subwords.encoder(tokenizer).tokenizer.get_vocab_size()
+
+    def encode(batches):
+        encoder = subwords.encoder(tokenizer)
+        for batch in text.slices(batches, "text", subwords.SLICE_BYTES):
+            yield pa.record_batch([batch.column("doc_id"), subwords.id_lists(*encoder(batch.column("text")), kind)],
+                                  ["doc_id", "ids"])
+
+    def count(batches):
+        subwords.encoder.cache_clear()  # this worker may have encoded texts before; its words take much room
+        found, total = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        for batch in text.slices(batches, "ids"):
+            _, terms, times = document_terms(*subwords.from_id_lists(batch.column("ids"), kind))
+            found += np.bincount(terms, minlength=size)
+            total += np.bincount(terms, times, size).astype(np.int64)
+        used = np.flatnonzero(found)
+        yield pa.record_batch([pa.array(used), pa.array(found[used]), pa.array(total[used])], ["id", "found", "total"])
+
+    encoded = settings.checkpointed(
+        documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
+        .mapInArrow(encode, "doc_id long, ids binary").withColumn("row", F.monotonically_increasing_id()))
+    counts = (encoded.select("ids").mapInArrow(count, "id long, found long, total long")
+              .groupBy("id").agg(F.sum("found").alias("found"), F.sum("total").alias("total")).toArrow())
+    found = np.zeros(size)
+    found[counts["id"].to_numpy()] = counts["found"].to_numpy()
+    rows = found[subwords.END_ID]
+    mean_size = counts["total"].to_numpy().sum() / max(1, rows)
+    # An id of a single document, or of more than half of them, leads to no neighbour.
+    rarity = np.where(found > 1, np.maximum(0, np.log((rows - found + 0.5) / (found + 0.5))), 0)
+
+    def add_keys(batches):
+        subwords.encoder.cache_clear()
+        for batch in text.slices(batches, "ids"):
+            keys = content_keys(*subwords.from_id_lists(batch.column("ids"), kind), rarity, mean_size)
+            yield pa.record_batch([*batch.columns, keys], [*batch.schema.names, "key"])
+
+    # The row number splits documents with equal keys.
+    return (encoded.mapInArrow(add_keys, text.extended(encoded, "key binary"))
+            .repartitionByRange("key", "row").sortWithinPartitions("key", "row").select("doc_id", "ids"))
+
+
 def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pack all documents; one row for each piece of a document in a sequence.
 
@@ -97,10 +173,12 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, shard_token
     ``window`` ids, but for at most a few of each task that hold a smaller
     power of two.
     """
+    kind = subwords.id_type(tokenizer)
+
     def shards(batches):
-        encoder, kept, size = subwords.encoder(tokenizer), [], 0
-        for batch in text.slices(batches, "text", subwords.SLICE_BYTES):
-            ids, bounds = encoder(batch.column("text"))
+        kept, size = [], 0
+        for batch in text.slices(batches, "ids"):
+            ids, bounds = subwords.from_id_lists(batch.column("ids"), kind)
             doc_ids, sizes = batch.column("doc_id").to_numpy(zero_copy_only=False), np.diff(bounds)
             shard = (size + bounds[1:]) // shard_tokens
             cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(sizes)]
@@ -114,6 +192,7 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, shard_token
             yield tuple(map(np.concatenate, zip(*kept)))
 
     def fill(batches):
+        subwords.encoder.cache_clear()
         sequence, filled, waiting = TaskContext.get().partitionId() << 32, 0, None
         for shard in shards(batches):
             if waiting:
@@ -123,8 +202,8 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, shard_token
         if waiting:
             yield pieces(*waiting, sequence, filled, window, last=True)[0]
 
-    return (documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text").mapInArrow(
-        fill, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))
+    return by_content(documents, tokenizer).mapInArrow(
+        fill, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def pieces(doc_ids: np.ndarray, ids: np.ndarray, sizes: np.ndarray, sequence: int, filled: int, window: int,

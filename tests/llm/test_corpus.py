@@ -90,6 +90,22 @@ def test_packing_puts_similar_documents_together():
     assert all(a % 4 == b % 4 for a, b in zip(order[::2], order[1::2]))
 
 
+def test_packing_joins_similar_documents_of_distant_files(spark):
+    """Made-up texts on 16 topics; every file has one text on each."""
+    names = ("apple bread cheese butter river lake ocean island king queen castle sword train station ticket engine "
+             "doctor nurse hospital medicine piano guitar violin concert summer winter autumn spring horse sheep goat cow "
+             "teacher school student lesson planet star moon rocket hammer nail wood saw shirt trousers hat shoe "
+             "football goal referee stadium bank money loan credit forest tree leaf root painter canvas museum colour").split()
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.choices(names[i % 16 * 4:i % 16 * 4 + 4], k=60))) for i in range(256)]
+    files = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(16, "doc_id")
+    sequences = {}
+    for r in packing.pack(files, subwords.default_tokenizer(), window=256, shard_tokens=1000).collect():
+        sequences.setdefault(r.sequence_id, set()).add(r.doc_id)
+    pairs = [a % 16 == b % 16 for docs in sequences.values() for a, b in itertools.combinations(docs, 2)]
+    assert sum(pairs) > 0.6 * len(pairs)
+
+
 def test_language_held_out(odd, empty, spark):
     model = language.fit(odd.where("doc_id < 20"))
     rows = {r.doc_id: r for r in language.identify(odd, model).collect()}
