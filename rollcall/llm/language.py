@@ -21,6 +21,8 @@ UNDETERMINED = "und"
 TRAINING_ROWS = 20_000
 KNOWN_WORDS = 200_000
 ORDERS = (4, 3, 2, 1)
+# Least familiarity of a text, as a share of what 99 of 100 held-out texts of its language reach.
+FAMILIAR_SHARE = 0.9
 
 
 def letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -55,25 +57,31 @@ class Model:
     gram_keys: dict[int, np.ndarray]
     gram_scores: dict[int, np.ndarray]
 
-    def scores(self, words: pa.Array) -> np.ndarray:
-        """Log frequency of each word in each language, backing off for unseen words."""
+    def scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Log frequency of each word in each language, backing off for unseen words, and how familiar each word is.
+
+        A known word counts 1, an unseen one the share of its longest n-grams that are known.
+        """
         place = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy(zero_copy_only=False)
         result = self.word_scores[place]
         unseen = np.flatnonzero(place < 0)
         result[unseen] = 0
+        familiar = (place >= 0).astype(np.float64)
         for order in ORDERS:
             if not len(unseen) or not len(self.gram_keys[order]):
                 continue
             keys, word = grams(words.take(pa.array(unseen)), order)
             at = np.minimum(np.searchsorted(self.gram_keys[order], keys), len(self.gram_keys[order]) - 1)
             known = self.gram_keys[order][at] == keys
+            if order == ORDERS[0]:
+                familiar[unseen] = np.bincount(word, known, len(unseen)) / np.maximum(1, np.bincount(word, minlength=len(unseen)))
             at, word = at[known], word[known]
             count = np.bincount(word, minlength=len(unseen))
             for language in range(len(self.languages)):
                 total = np.bincount(word, self.gram_scores[order][at, language], len(unseen))
                 result[unseen, language] = total / np.maximum(1, count)
             unseen = unseen[count == 0]
-        return result
+        return result, familiar
 
 
 def log_frequency(keys: np.ndarray, languages: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,15 +92,20 @@ def log_frequency(keys: np.ndarray, languages: np.ndarray, counts: np.ndarray, s
     return distinct, np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * max(1, len(distinct)))).astype(np.float32)
 
 
+def sampled(labelled: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` of the rows with text and language, picked by a hash of their doc_id."""
+    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    share = rows / max(rows, labelled.count())
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def fit(labelled: DataFrame, rows: int = TRAINING_ROWS, known_words: int = KNOWN_WORDS) -> Model:
     """Learn from (doc_id, text, lang) rows; rows without text or language are passed over.
 
     At most about ``rows`` rows are read, picked by a hash of their doc_id,
     and the ``known_words`` most frequent pairs of word and language are kept.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = rows / max(rows, labelled.count())
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = sampled(labelled, rows)
 
     def count(batches):
         for batch in text.slices(batches, "text"):
@@ -120,8 +133,10 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS, known_words: int = KNOWN
 
 
 def identify(documents: DataFrame, model: Model) -> DataFrame:
-    """Add lang_pred and score (0 to 1) from the whole text.
+    """Add lang_pred, score and familiarity (both 0 to 1) from the whole text.
 
+    The score compares the learned languages with each other; familiarity is
+    the mean over the text's words, and low in a language that was not learned.
     A text that is null or holds no letter is ``und`` with score 0, and so is
     every text if nothing could be learned.
     """
@@ -130,8 +145,10 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
             texts = batch.column("text")
             words, bounds = letter_words(texts)
             coded = words.dictionary_encode()
-            scores = model.scores(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
-            total = text.row_sums(scores, bounds) + model.prior
+            scores, familiar = model.scores(coded.dictionary)
+            place = coded.indices.to_numpy(zero_copy_only=False)
+            total = text.row_sums(scores[place], bounds) + model.prior
+            familiarity = np.minimum(1, text.row_sums(familiar[place], bounds) / np.maximum(1, np.diff(bounds)))
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
             if model.languages:
                 best = np.argmax(total, axis=1)
@@ -140,11 +157,24 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
             else:
                 certainty, named = np.zeros(len(batch)), pa.array([UNDETERMINED] * len(batch))
             yield pa.record_batch([*batch.columns, pc.if_else(lettered, named, UNDETERMINED),
-                                   pc.if_else(lettered, pa.array(certainty), 0.0)],
-                                  [*batch.schema.names, "lang_pred", "score"])
+                                   pc.if_else(lettered, pa.array(certainty), 0.0), pa.array(familiarity)],
+                                  [*batch.schema.names, "lang_pred", "score", "familiarity"])
+
+    kept = documents.drop("lang_pred", "score", "familiarity")
+    return kept.mapInArrow(predict, text.extended(kept, "lang_pred string, score double, familiarity double"))
+
 
-    kept = documents.drop("lang_pred", "score")
-    return kept.mapInArrow(predict, text.extended(kept, "lang_pred string, score double"))
+def least_familiarity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """Limits (lang_pred, least) under which a text is hardly in the language that it was given.
+
+    They come from held-out texts of about ``rows`` labelled rows, so they suit
+    languages with many rare words and small tables too.  A language without
+    held-out texts has no limit.
+    """
+    sample = sampled(labelled, rows).withColumn("held_out", text.fold(F.col("doc_id"), 5) == 0)
+    judged = identify(sample.where("held_out"), fit(sample.where("not held_out"), rows))
+    return (judged.where("lang = lang_pred").groupBy("lang_pred")
+            .agg((F.percentile("familiarity", 0.01) * FAMILIAR_SHARE).alias("least")))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,11 +11,13 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rollcall.llm import (ans, attention, components, decontamination, html_text, language, likelihood, nearest, packing,
                           quality, simhash, subwords, token_files)
 
 TEXTS = "doc_id long, text string, lang string, score double, ids string"
-SYLLABLES = {"a": ["ka", "to", "mi", "shu"], "b": ["bel", "grun", "ost", "vick"]}
+SYLLABLES = {"a": ["ka", "to", "mi", "shu"], "b": ["bel", "grun", "ost", "vick"],
+             "c": ["zwy", "qir", "fex", "dju"], "g": ["λο", "γη", "πα", "νε"]}
 
 
 def made_up(lang, words, seed):
@@ -115,6 +117,14 @@ def test_language_held_out(odd, empty, spark):
     assert language.identify(empty, model).count() == 0
 
 
+def test_texts_in_languages_never_learned_are_dropped(spark):
+    learned = [(i, made_up("ab"[i % 2], 60, i), "ab"[i % 2] if i < 100 else None) for i in range(120)]
+    others = [(200 + i, made_up("cg"[i % 2], 60, i), None) for i in range(10)]
+    rows = corpus_pipeline.keep_known_languages(
+        spark, spark.createDataFrame(learned + others, "doc_id long, text string, lang string"), "").collect()
+    assert sorted((r.doc_id, r.lang) for r in rows) == [(i, "ab"[i % 2]) for i in range(120)]
+
+
 def test_quality_held_out(spark, odd, empty):
     """Made-up spoilt texts: capitals with marks, or one word again and again."""
     good = [(i, made_up("ab"[i % 2], 150, i)) for i in range(120)]
