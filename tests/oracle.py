@@ -9,16 +9,14 @@ import os
 
 import duckdb
 
-TABLES = ["export_files", "sheet_rows", "attendance_history", "processed_files", "name_mappings",
-          "session_types", "suggestion_responses", "review_decisions"]
-
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    """A connection with a view for every table of the folder."""
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(tables_dir):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{file}')")
     return con
 
 
