@@ -45,14 +45,14 @@ def coerce_attended(cell: Column) -> Column:
     ``1``, ``1.0`` and ``1.9`` give 1, ``2`` gives 2, ``-1.9`` gives -1; blanks,
     ``x``, ``1d``, ``inf``, ``nan`` and hexadecimal give 0.  The pattern guard
     matters because Spark's cast accepts ``1d`` and ``1f``.  Without an exponent
-    the digits before the point are the answer, so long numbers stay exact.  The usual cells
+    the digits before the point are the answer, and with one the number is read
+    as a decimal, so long numbers stay exact.  The usual cells
     (``1``, ``0``, empty, NULL) are answered before any pattern is tried.
     """
     text = strip_space(cell)
-    number = F.when(F.coalesce(text.rlike(_PLAIN_NUMBER), F.lit(False)),
-                    text.try_cast("double"))
-    whole = F.when(text.rlike("[eE]"), number.try_cast("bigint")).otherwise(
-        F.when(number.isNotNull(), F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)).try_cast("bigint"))
+    number = F.when(F.coalesce(text.rlike(_PLAIN_NUMBER), F.lit(False)), text)
+    whole = F.when(text.rlike("[eE]"), number.try_cast("decimal(38,18)").try_cast("bigint")).otherwise(
+        F.regexp_extract(number, r"^([+-]?[0-9]*)", 1).try_cast("bigint"))
     general = F.coalesce(whole, F.lit(0).cast("bigint"))
     return (F.when(cell.isNull() | (cell == F.lit("")), F.lit(0).cast("bigint"))
             .when(cell == F.lit("1"), F.lit(1).cast("bigint"))

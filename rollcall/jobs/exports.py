@@ -50,13 +50,14 @@ CATALOG_EXPORTS_SQL = f"SELECT * FROM ({q.CATALOG}) t"
 
 
 def validate_exports(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX,
-                     reports_dir: str | None = None) -> DataFrame:
+                     reports_dir: str | None = None, sessions: DataFrame | None = None) -> DataFrame:
     """Status of every landed file and whether its team can be loaded.
 
     Writes ``quarantine``: the rejected teams with all their offending files.
+    ``sessions`` are stored session lists of the sheets.
     """
     t = Tables(spark, tables_dir)
-    validated = checkpointed(ex.validate_exports(t.export_files, reshape.header_timestamps(t.sheet_rows), prefix))
+    validated = checkpointed(ex.validate_exports(t.export_files, sessions or reshape.session_lists(t.sheet_rows), prefix))
     write_report(ex.quarantined_teams(validated), "quarantine", reports_dir)
     return validated
 
@@ -81,7 +82,7 @@ def file_ledger(spark: SparkSession, tables_dir: str, mode: str = "incremental",
                 prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Each team's ledger of processed names after an incremental (or full) run."""
     t = Tables(spark, tables_dir)
-    validated = ex.validate_exports(t.export_files, reshape.header_timestamps(t.sheet_rows), prefix)
+    validated = ex.validate_exports(t.export_files, reshape.session_lists(t.sheet_rows), prefix)
     catalog = ex.catalog_exports(t.export_files, prefix)
     new = ex.find_new_exports(t.export_files, t.processed_files)
     return ex.file_ledger(t.processed_files, validated, catalog, new, mode)
@@ -185,9 +186,10 @@ def ingest_exports(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_P
     Writes ``quarantine``: the rejected teams with all their offending files.
     """
     t = Tables(spark, tables_dir)
-    files = ex.loadable_files(validate_exports(spark, tables_dir, prefix, reports_dir),
+    sessions = checkpointed(reshape.session_lists(t.sheet_rows))
+    files = ex.loadable_files(validate_exports(spark, tables_dir, prefix, reports_dir, sessions),
                               ex.catalog_exports(t.export_files, prefix))
-    return hist.ingest_exports(t.export_files, t.sheet_rows, prefix, files)
+    return hist.ingest_exports(t.export_files, t.sheet_rows, prefix, files, sessions)
 
 
 INGEST_EXPORTS_SQL = f"SELECT * FROM ({q.INGESTED}) t"
@@ -228,12 +230,12 @@ HAVING min(attended) <> max(attended)"""
 def export_profile(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Members, sessions, observations, attendance and span of every loaded export."""
     t = Tables(spark, tables_dir)
-    headers = reshape.header_timestamps(t.sheet_rows)
-    validated = ex.validate_exports(t.export_files, headers, prefix)
+    sessions = checkpointed(reshape.session_lists(t.sheet_rows))
+    validated = ex.validate_exports(t.export_files, sessions, prefix)
     files = ex.loadable_files(validated, ex.catalog_exports(t.export_files, prefix))
-    observations = hist.ingest_exports(t.export_files, t.sheet_rows, prefix, files)
-    sessions = reshape.extract_sessions(t.sheet_rows, headers).join(files.select("file_id"), "file_id")
-    return hist.export_profile(observations, sessions, files)
+    observations = hist.ingest_exports(t.export_files, t.sheet_rows, prefix, files, sessions)
+    columns = sessions.join(files.select("file_id"), "file_id").select("file_id", F.inline("sessions"))
+    return hist.export_profile(observations, columns, files)
 
 
 EXPORT_PROFILE_SQL = f"""

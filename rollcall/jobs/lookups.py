@@ -13,7 +13,7 @@ from rollcall.operators import history as hist
 from rollcall.operators import lookups as lk
 from rollcall.operators import reshape
 from rollcall.operators.summaries import session_summary
-from rollcall.settings import new_run_dir
+from rollcall.settings import checkpointed, new_run_dir
 from rollcall.sources.lookup_files import read_lookup_file, write_lookup as write_lookup_file
 from rollcall.sources.tables import Tables
 
@@ -85,9 +85,9 @@ def unmapped_detail(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 def detail_session_names(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Distinct raw session names of the combined exports and the saved history."""
     t = Tables(spark, tables_dir)
-    headers = reshape.header_timestamps(t.sheet_rows)
-    files = ex.loadable_files(ex.validate_exports(t.export_files, headers), ex.catalog_exports(t.export_files))
-    combined = hist.combined_session_names(t.sheet_rows, files, as_of)
+    sessions = checkpointed(reshape.session_lists(t.sheet_rows))
+    files = ex.loadable_files(ex.validate_exports(t.export_files, sessions), ex.catalog_exports(t.export_files))
+    combined = hist.combined_session_names(t.sheet_rows, sessions, files, as_of)
     return combined.unionByName(t.attendance_history.select("session_name")).distinct()
 
 

@@ -1,8 +1,8 @@
 """Landed export files: month parsing, catalog, validation, new-file detection, ledger.
 
 Everything here works on file metadata (one row per landed file), never on
-sheet contents, except the session-header check of :func:`validate_exports`,
-which reads only header rows.
+sheet contents, except the session check of :func:`validate_exports`, which
+takes the session list of each file.
 """
 
 from __future__ import annotations
@@ -72,23 +72,23 @@ def catalog_rejects(catalog: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list(F.struct("file_name", "reason"))).alias("invalid_files")))
 
 
-def session_files(header_rows: DataFrame) -> DataFrame:
-    """Distinct ``file_id`` of files with at least one session header."""
-    return header_rows.where("is_session").select("file_id").distinct()
+def session_files(sessions: DataFrame) -> DataFrame:
+    """``file_id`` of files with at least one session, from ``reshape.session_lists``."""
+    return sessions.where(F.size("sessions") > 0).select("file_id")
 
 
-def validate_exports(export_files: DataFrame, header_rows: DataFrame,
+def validate_exports(export_files: DataFrame, sessions: DataFrame,
                      prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Status of every landed file and whether its team can be loaded.
 
-    ``header_rows`` is the output of ``reshape.header_timestamps``.  Status is
+    ``sessions`` is the output of ``reshape.session_lists``.  Status is
     the first that applies: ``ignored`` (no candidate name), ``superseded``
     (its path landed again later), ``bad_name``/``bad_month``, ``no_sessions``
     (no sheet rows or no session header), else ``ok``.  A team is accepted
     when none of its files is ``bad_name``, ``bad_month`` or ``no_sessions``.
     """
     parsed = export_month(F.col("file_name"), prefix)
-    with_sessions = session_files(header_rows).withColumn("has_sessions", F.lit(True))
+    with_sessions = session_files(sessions).withColumn("has_sessions", F.lit(True))
     files = (export_files
              .join(latest_landings(export_files), "file_id")
              .join(with_sessions, "file_id", "left"))

@@ -18,6 +18,7 @@ from rollcall.functions.files import DEFAULT_PREFIX
 from rollcall.operators import exports as ex
 from rollcall.operators import reshape
 from rollcall.schemas import DETAIL_COLUMNS, DETAIL_KEY
+from rollcall.settings import checkpointed
 
 # Order keys pack (source_rank, col_idx, row_idx) into one bigint so that
 # "oldest export, then leftmost column, then topmost row" is a numeric
@@ -47,19 +48,23 @@ def observation_order(rank: Column, col_idx: Column, row_idx: Column) -> Column:
 
 
 def ingest_exports(export_files: DataFrame, sheet_rows: DataFrame,
-                   prefix: str = DEFAULT_PREFIX, files: DataFrame | None = None) -> DataFrame:
+                   prefix: str = DEFAULT_PREFIX, files: DataFrame | None = None,
+                   sessions: DataFrame | None = None) -> DataFrame:
     """Ranked tidy observations of every loadable file of every accepted team.
 
     ``files`` (``file_id, team_id, export_month, source_rank``) overrides the
-    default choice of loadable files and their ranks.
+    default choice of loadable files and their ranks, ``sessions`` are stored
+    ``reshape.session_lists``.  Without them the lists are stored first, as
+    the validation and the melt both need them.
     """
+    if sessions is None:
+        sessions = checkpointed(reshape.session_lists(sheet_rows))
     if files is None:
-        headers = reshape.header_timestamps(sheet_rows)
-        validated = ex.validate_exports(export_files, headers, prefix)
+        validated = ex.validate_exports(export_files, sessions, prefix)
         catalog = ex.catalog_exports(export_files, prefix)
         files = ex.loadable_files(validated, catalog)
     tags = files.select("file_id", "team_id", "export_month", "source_rank")
-    tidy = reshape.unpivot_attendance(sheet_rows, tags)
+    tidy = reshape.unpivot_attendance(sheet_rows, tags, sessions=sessions)
     return tidy.select("team_id", "file_id", "row_idx", "col_idx", "name", "session_name",
                        "session_date", "session_day_of_week", "attended",
                        "export_month", "source_rank")
@@ -135,7 +140,7 @@ def export_conflicts(observations: DataFrame) -> DataFrame:
 def export_profile(observations: DataFrame, sessions: DataFrame, files: DataFrame) -> DataFrame:
     """Per loaded file: members, sessions, observations, attendance, date span, completeness.
 
-    ``sessions`` is ``extract_sessions`` (for the number of session columns),
+    ``sessions`` are their session columns, one row each,
     ``files`` the loaded files ``(file_id, team_id, file_name)``.  Counting is
     two-level (per file and name, then per file), so no distinct count
     expands the rows.
@@ -168,19 +173,18 @@ def export_profile(observations: DataFrame, sessions: DataFrame, files: DataFram
             & (F.col("_max_rows") == F.col("session_columns")))).alias("complete"))
 
 
-def combined_session_names(sheet_rows: DataFrame, files: DataFrame,
+def combined_session_names(sheet_rows: DataFrame, sessions: DataFrame, files: DataFrame,
                            as_of: dt.date | str | None = None) -> DataFrame:
     """Distinct session names that :func:`combine_exports` produces for ``files``, without the melt.
 
     Every member row of a file has a cell under every session column, and
     deduplication keeps one row per key, so a name occurs in the combined
     detail exactly when it heads a session column (dated before ``as_of``)
-    of a loaded file with at least one member row.  Reading only the header,
-    name and first cells avoids melting every member-session cell.
+    of a loaded file with at least one member row.  Taking them from the files'
+    session lists avoids melting every member-session cell.
     """
-    loaded = files.select("file_id")
-    headers = reshape.header_timestamps(sheet_rows).join(loaded, "file_id", "left_semi")
-    sessions = reshape.extract_sessions(sheet_rows, headers).where(F.col("session_date") < as_of_date(as_of))
+    loaded = sessions.join(files.select("file_id"), "file_id", "left_semi")
+    sessions = loaded.select("file_id", F.inline("sessions")).where(F.col("session_date") < as_of_date(as_of))
     with_members = reshape.filter_member_rows(sheet_rows).select("file_id").distinct()
     return sessions.join(with_members, "file_id", "left_semi").select("session_name").distinct()
 

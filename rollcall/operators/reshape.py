@@ -6,10 +6,12 @@ row 1 the session names and later rows the members.  Exports differ in their
 columns, so cells stay in an array and one plan covers any number of files.
 
 The melt avoids a join per cell: the session columns of a file (bounded by
-the sheet width, at most 16,384 columns in a workbook) are gathered into one
-array per file, joined once to that file's member rows, and expanded with
-``inline`` in the same stage.  The shuffle therefore moves each member row
-once instead of once per cell.
+the sheet width, at most 16,384 columns in a workbook) are read from its first
+two rows into one array per file, joined once to that file's member rows, and
+expanded with ``inline`` in the same stage.  The shuffle therefore moves each
+member row once instead of once per cell, and a load that stores the arrays
+(:func:`session_lists`) reads its sheets twice: the first two rows for
+validation and the melt, and the member rows.
 """
 
 from __future__ import annotations
@@ -55,6 +57,27 @@ def extract_sessions(sheet_rows: DataFrame, headers: DataFrame | None = None) ->
         "file_id", "col_idx", "session_name", "session_date")
 
 
+def session_lists(sheet_rows: DataFrame) -> DataFrame:
+    """One row per file with all its session columns, in one pass over the first two rows of each sheet.
+
+    ``sessions`` holds ``(col_idx, session_name, session_date, session_day_of_week)``
+    and is empty, or NULL without a header row, for a file without sessions.
+    """
+    top = sheet_rows.where(F.col("row_idx") < 2).groupBy("file_id").agg(
+        F.max(F.when(F.col("row_idx") == 0, F.col("cells"))).alias("headers"),
+        F.max(F.when(F.col("row_idx") == 1, F.col("cells"))).alias("names"))
+
+    def session(header, col_idx):
+        date = F.to_date(header_timestamp(header))
+        return F.struct(
+            col_idx.alias("col_idx"),
+            clean_session_name(F.try_element_at(F.col("names"), col_idx + 1)).alias("session_name"),
+            date.alias("session_date"), day_of_week(date).alias("session_day_of_week"))
+
+    dated = F.filter(F.transform("headers", session), lambda s: s["session_date"].isNotNull())
+    return top.select("file_id", dated.alias("sessions"))
+
+
 def files_without_sessions(sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Files whose sheet has rows but no session column (loading them is an error)."""
     headers = header_timestamps(sheet_rows) if headers is None else headers
@@ -110,15 +133,18 @@ def attach_sessions(members: DataFrame, per_file: DataFrame) -> DataFrame:
 
 
 def unpivot_attendance(sheet_rows: DataFrame, files: DataFrame | None = None,
-                       disclaimer_prefix: str = "*Attendance") -> DataFrame:
+                       disclaimer_prefix: str = "*Attendance", sessions: DataFrame | None = None) -> DataFrame:
     """Tidy rows ``(file_id, row_idx, col_idx, name, session_name, session_date,
     session_day_of_week, attended)`` plus any extra columns of ``files``.
 
     Blank cells stay as rows with ``attended`` 0; no date cut and no merging
-    of repeated members or same-named sessions.
+    of repeated members or same-named sessions.  ``sessions`` are the stored
+    :func:`session_lists` of these rows, if there are any.
     """
-    headers = header_timestamps(sheet_rows)
-    per_file = sessions_per_file(extract_sessions(sheet_rows, headers), files)
+    per_file = session_lists(sheet_rows) if sessions is None else sessions
+    per_file = per_file.where(F.size("sessions") > 0)
+    if files is not None:
+        per_file = per_file.join(files, "file_id")
     members = filter_member_rows(sheet_rows, disclaimer_prefix)
     if files is not None and fits(files):
         # Drop rows of files that are not loaded before the shuffle, when the

@@ -36,10 +36,11 @@ class Landing:
         self.export_files = export_files
         self.sheet_rows = sheet_rows
         self.prefix = prefix
-        self.headers = reshape.header_timestamps(sheet_rows)
-        # File verdicts and ranks are read by every step of a load; they hold
-        # one row per landed file, so they are computed once and stored.
-        self.validated = checkpointed(ex.validate_exports(export_files, self.headers, prefix))
+        # Session lists, file verdicts and ranks are read by every step of a
+        # load; they hold one row per landed file, so they are computed once
+        # and stored.
+        self.sessions = checkpointed(reshape.session_lists(sheet_rows))
+        self.validated = checkpointed(ex.validate_exports(export_files, self.sessions, prefix))
         self.catalog = checkpointed(ex.catalog_exports(export_files, prefix))
 
     def accepted_teams(self) -> DataFrame:
@@ -68,7 +69,7 @@ def full_refresh(landing: Landing, name_lookup: DataFrame, store: RefreshStore,
     run_id = uuid.uuid4().hex
     store.quarantine(landing.rejected(), run_id)
     files = ex.loadable_files(landing.validated, landing.catalog)
-    observations = hist.ingest_exports(landing.export_files, landing.sheet_rows, landing.prefix, files)
+    observations = hist.ingest_exports(landing.export_files, landing.sheet_rows, landing.prefix, files, landing.sessions)
     raw = checkpointed(hist.combine_exports(observations, as_of))
     accepted = landing.accepted_teams()
     store.replace_history(raw, accepted)
@@ -114,7 +115,8 @@ class IncrementalRun:
             "source_rank", (F.row_number().over(
                 Window.partitionBy("team_id").orderBy("export_month", "file_name")) - 1).cast("int"))
         observations = hist.ingest_exports(landing.export_files, landing.sheet_rows, landing.prefix,
-                                           ranked.select("file_id", "team_id", "export_month", "source_rank"))
+                                           ranked.select("file_id", "team_id", "export_month", "source_rank"),
+                                           landing.sessions)
         new_rows = hist.combine_exports(observations, self.as_of)
         saved = store.history().join(teams, "team_id", "left_semi")
         self.merged = checkpointed(hist.merge_with_existing(saved, new_rows, self.as_of, flag=True))

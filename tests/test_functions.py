@@ -45,6 +45,11 @@ def test_clean_session_name(spark):
         "A", "A *", "*A", "nan", "", "", "Session A", "Café ☕", "B"]
 
 
+def test_long_numbers_with_an_exponent_stay_exact(spark):
+    assert one_column(spark, ["9007199254740993e0", "-90071992547409931E-1", "19e-1", "1e30", "1e-40"], coerce_attended) == [
+        9007199254740993, -9007199254740993, 1, 0, 0]
+
+
 def test_coerce_attended(spark):
     cells = ["1.0", "2", "1.9", "-1.9", "x", "1d", "", None, " ", "Y", "0", "1", " 1 ", ".5", "1e1",
              "inf", "nan", "0x1", "+3"]

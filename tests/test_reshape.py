@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from rollcall.operators import reshape
+from rollcall.schemas import SHEET_ROWS
 from sheets import wide_export, sheet_rows
 
 
@@ -44,3 +47,19 @@ def test_file_without_sessions_is_reported(spark):
                       + wide_export(5, [["B", "1"]], ["Name", "2024-05-01"], [None, "Run"]))
     assert [r.file_id for r in reshape.files_without_sessions(rows).collect()] == [4]
     assert {r.file_id for r in reshape.unpivot_attendance(rows).collect()} == {5}
+
+
+def test_session_lists_hold_the_same_sessions_and_spare_scans(spark, tmp_path):
+    """A melt with stored lists reads only the member rows; made-up sheets with short, missing and blank name rows."""
+    sheets = (wide_export(1, [["A", "1", "0"]], ["Name", "2024-01-10", "2024-01-11T10:00"], [None, " Run* "])
+              + [(2, 0, ["Name", "2024-02-01"]), (2, 2, ["B", "1"]), (3, 1, [None, "Run"]), (4, 0, ["Name", "Notes"]), (5, 5, ["C"])])
+    sheet_rows(spark, sheets).write.parquet(f"{tmp_path}/sheets")
+    rows = spark.read.schema(SHEET_ROWS).parquet(f"{tmp_path}/sheets")
+    reshape.session_lists(rows).write.parquet(f"{tmp_path}/lists")
+    lists = spark.read.parquet(f"{tmp_path}/lists")
+    listed = lists.select("file_id", F.inline("sessions")).drop("session_day_of_week")
+    assert sorted(listed.collect()) == sorted(reshape.extract_sessions(rows).collect())
+    tidy = reshape.unpivot_attendance(rows, sessions=lists)
+    assert sorted(tidy.collect()) == sorted(reshape.unpivot_attendance(rows).collect())
+    scans = tidy._jdf.queryExecution().sparkPlan().toString()
+    assert scans.count(f"{tmp_path}/sheets") == 1
