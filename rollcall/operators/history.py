@@ -103,13 +103,12 @@ def combine_exports(observations: DataFrame, as_of: dt.date | str | None = None)
 
 
 def merge_with_existing(existing: DataFrame, new: DataFrame,
-                        as_of: dt.date | str | None = None, flag: bool = False) -> DataFrame:
+                        as_of: dt.date | str | None = None) -> DataFrame:
     """Insert-only merge: saved rows win, new keys are added, then the date cut.
 
     For a key present in ``existing`` the saved row with the greatest
     ``attended`` is kept (repeated saved rows collapse); otherwise the new row.
-    Both sides go through one aggregation.  With ``flag`` the column
-    ``is_new`` tells which keys came from ``new``.
+    Both sides go through one aggregation.
     """
     cut = as_of_date(as_of)
     saved = existing.select(*DETAIL_COLUMNS, F.lit(True).alias("_saved"))
@@ -118,11 +117,9 @@ def merge_with_existing(existing: DataFrame, new: DataFrame,
     merged = both.groupBy(*DETAIL_KEY).agg(
         F.max(F.when(F.col("_saved"), F.col("attended"))).alias("_saved_attended"),
         F.max(F.when(~F.col("_saved"), F.col("attended"))).alias("_new_attended"))
-    out = merged.select(
+    return merged.select(
         *DETAIL_KEY, day_of_week(F.col("session_date")).alias("session_day_of_week"),
-        F.coalesce("_saved_attended", "_new_attended").alias("attended"),
-        F.col("_saved_attended").isNull().alias("is_new"))
-    return out if flag else out.drop("is_new")
+        F.coalesce("_saved_attended", "_new_attended").alias("attended"))
 
 
 def export_conflicts(observations: DataFrame) -> DataFrame:

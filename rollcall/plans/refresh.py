@@ -67,12 +67,13 @@ def full_refresh(landing: Landing, name_lookup: DataFrame, store: RefreshStore,
     outputs, history and ledger.  Returns the mapped detail.
     """
     run_id = uuid.uuid4().hex
+    store.finish_changes()
     store.quarantine(landing.rejected(), run_id)
     files = ex.loadable_files(landing.validated, landing.catalog)
     observations = hist.ingest_exports(landing.export_files, landing.sheet_rows, landing.prefix, files, landing.sessions)
-    raw = checkpointed(hist.combine_exports(observations, as_of))
     accepted = landing.accepted_teams()
-    store.replace_history(raw, accepted)
+    raw, change = store.stage_history(hist.combine_exports(observations, as_of), accepted)
+    store.apply_history(change)
     # Renaming is a broadcast lookup over the stored rows: cheap and
     # deterministic, so it is recomputed rather than stored again.
     detail = apply_name_mappings(raw, name_lookup)
@@ -85,9 +86,8 @@ def full_refresh(landing: Landing, name_lookup: DataFrame, store: RefreshStore,
 class IncrementalRun:
     """One incremental load, as separate steps so that a stopped run can be resumed.
 
-    ``prepare`` computes the merged detail of teams with new files (and
-    checkpoints it); ``store_history`` appends the keys that were not saved
-    yet; ``write_outputs`` rewrites those teams' outputs; ``commit_ledger``
+    ``prepare`` computes the merged history of teams with new files and stages
+    it; ``store_history`` puts it in place of the earlier one; ``write_outputs`` rewrites those teams' outputs; ``commit_ledger``
     adds the new file names last.  Running all steps again after a stop at
     any point gives the same detail, history and ledger as one clean run.
     """
@@ -100,10 +100,12 @@ class IncrementalRun:
         self.as_of = as_of
         self.run_id = uuid.uuid4().hex
         self.merged: DataFrame | None = None
+        self.change: str | None = None
         self.new_files: DataFrame | None = None
 
     def prepare(self) -> None:
         landing, store = self.landing, self.store
+        store.finish_changes()
         store.quarantine(landing.rejected(), self.run_id)
         new = ex.find_new_exports(landing.export_files, store.ledger())
         accepted = landing.accepted_teams()
@@ -119,13 +121,14 @@ class IncrementalRun:
                                            landing.sessions)
         new_rows = hist.combine_exports(observations, self.as_of)
         saved = store.history().join(teams, "team_id", "left_semi")
-        self.merged = checkpointed(hist.merge_with_existing(saved, new_rows, self.as_of, flag=True))
+        # Saved sessions from the cutoff on stay in the history; only the detail leaves them out.
+        self.merged, self.change = store.stage_history(hist.merge_with_existing(saved, new_rows, dt.date.max), teams)
 
     def store_history(self) -> None:
-        self.store.append_history(self.merged.where("is_new"))
+        self.store.apply_history(self.change)
 
     def detail(self) -> DataFrame:
-        return apply_name_mappings(self.merged.select(*DETAIL_COLUMNS), self.name_lookup)
+        return apply_name_mappings(hist.drop_future_sessions(self.merged, self.as_of), self.name_lookup)
 
     def write_outputs(self) -> DataFrame:
         detail = self.detail()
@@ -133,7 +136,7 @@ class IncrementalRun:
         return detail
 
     def commit_ledger(self) -> None:
-        self.store.append_ledger(self.new_files.select("team_id", "file_name"))
+        self.store.extend_ledger(self.new_files.select("team_id", "file_name"))
 
 
 def incremental_refresh(landing: Landing, name_lookup: DataFrame, store: RefreshStore,

@@ -67,6 +67,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folders_with(spark: SparkSession, path: str, file_name: str) -> list[str]:
+    """Names of the folders in ``path`` that hold a file of the given name, oldest file first."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "*", file_name))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted((s.getModificationTime(), s.getPath().getParent().getName()) for s in fs.globStatus(pattern) or [])
+    return [name for _, name in found]
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once as a Parquet table in the shared folder and read it back.
 
