@@ -31,6 +31,10 @@ SENT_PAIRS = 1_000_000
 # Texts are cut at blanks, which no token crosses if they follow a character other than white space. Other texts,
 # and those that end with a blank, are encoded whole.
 UNSAFE_BLANK = r"^ | $|[\x00-\x20\x7F\x{80}-\x{A0}\p{Z}] "
+# Text encoded at once, and stored ids whose links are listed at once.
+TEXT_BYTES = 2_000_000
+ID_BYTES = 1_000_000
+ANCHOR = 16
 STORED = "row long, doc_id long, a binary, b binary, spans binary"
 LINK_COUNTS = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
 
@@ -172,7 +176,9 @@ def overlaps(short, long, rows):
     sizes = np.diff(bounds)
     wanted, taken = subwords.repeated(ends, bounds[:-1], sizes, rows)
     start = np.repeat(other_bounds[rows], taken)
-    place = gallop(wanted, others, start)
+    # Every ANCHOR-th end is looked up from its row's start, and those after it from where it was found.
+    anchors = gallop(wanted[::ANCHOR], others, start[::ANCHOR])
+    place = gallop(wanted, others, np.maximum(start, np.repeat(anchors, ANCHOR)[:len(start)]))
     common = others[place] == wanted
     first = np.roll(place + common, 1)
     begins = np.cumsum(taken) - taken
@@ -208,7 +214,7 @@ def align(documents: DataFrame, first: str, second: str) -> DataFrame:
 
     def encode(batches):
         both = pair((first, second))
-        for batch in text.slices(batches, "text"):
+        for batch in text.slices(batches, "text", TEXT_BYTES):
             (a, a_bounds), (b, b_bounds) = both(batch.column("text"))
             found = spans((np.cumsum(both.sizes[0][a]), a_bounds), (np.cumsum(both.sizes[1][b]), b_bounds))
             yield pa.record_batch([batch.column("row"), batch.column("doc_id"), subwords.id_lists(a, a_bounds, kinds[0]),
@@ -239,7 +245,7 @@ def stored_links(batch: pa.RecordBatch, kinds: tuple[str, str]):
 def pair_counts(aligned: DataFrame, kinds: tuple[str, str]) -> DataFrame:
     """In how many rows each pair of ids is linked: (a, b, n)."""
     def count(batches):
-        for batch in text.slices(batches, "a"):
+        for batch in text.slices(batches, "a", ID_BYTES):
             (a, a_bounds), (b, _), links, _, left, right = stored_links(batch, kinds)
             row = np.repeat(np.arange(len(batch)), text.row_sums(links, a_bounds))
             # Rows of a slice take the lowest bits, so that equal pairs lie side by side.
@@ -276,7 +282,7 @@ def link_counts(aligned: DataFrame, kinds: tuple[str, str], sent_pairs: int = SE
     codes, numbers = np.append(codes[order], -1), np.append(frequent["n"].to_numpy()[order], 0)
 
     def measure(batches):
-        for batch in text.slices(batches, "a"):
+        for batch in text.slices(batches, "a", ID_BYTES):
             (a, a_bounds), (_, b_bounds), links, cut, left, right = (found := stored_links(batch, kinds))
             code = a[left].astype(np.int64) << 21 | found[1][0][right]
             place = np.searchsorted(codes[:-1], code)
@@ -306,10 +312,21 @@ def link_counts(aligned: DataFrame, kinds: tuple[str, str], sent_pairs: int = SE
         (F.col("count_sum") + F.coalesce("more_sum", F.lit(0))).alias("count_sum"))
 
 
+@functools.cache
+def decimals(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all numbers below ``size``, a row each with room for one more sign, and how many there are."""
+    digits = np.arange(size).astype("S")
+    signs = np.zeros((size, digits.dtype.itemsize + 1), np.uint8)
+    signs[:, :-1] = digits.view(np.uint8).reshape(size, -1)
+    return signs[:, :np.flatnonzero(signs.any(axis=0))[-1] + 2].copy(), (signs > 0).sum(axis=1)
+
+
 def group_texts(aligned: DataFrame, kinds: tuple[str, str]) -> DataFrame:
     """Each row's groups as text: ``a1,a2|b1;a3|b2,b3``, with the ids in decimal."""
+    most = 1 << 16 if kinds == ("<u2", "<u2") else 1 << 21
+
     def write(batches):
-        for batch in text.slices(batches, "a", text.SLICE_BYTES // 4):
+        for batch in text.slices(batches, "a", ID_BYTES):
             (a, a_bounds), (b, b_bounds), count, cut, _, _ = stored_links(batch, kinds)
             last = np.cumsum(count - 1 + cut) - cut
             b_cut = np.zeros(len(b), np.int64)
@@ -321,16 +338,12 @@ def group_texts(aligned: DataFrame, kinds: tuple[str, str]) -> DataFrame:
                     (b, b_cut, np.arange(len(b)) + a_ends[np.cumsum(b_cut) - b_cut + 1] if len(b) else np.zeros(0, np.int64), ";")):
                 ids[places], mark[places] = values, np.where(cuts, ord(sign), ord(","))
             bounds = a_bounds + b_bounds
-            digits = np.char.encode(np.arange(int(ids.max(initial=0)) + 1).astype(str), "ascii")
-            width = digits.dtype.itemsize
-            sizes = np.char.str_len(digits)[ids]
-            signs = np.zeros((len(ids), width + 1), np.uint8)
-            signs[:, :width] = digits.view(np.uint8).reshape(-1, width)[ids]
+            signs, sizes = (x[ids] for x in decimals(most))
             signs[np.arange(len(ids)), sizes] = mark
             sizes += 1
             filled = np.diff(bounds) > 0
             sizes[bounds[1:][filled] - 1] -= 1
-            raw = signs[np.arange(width + 1) < sizes[:, None]]
+            raw = signs[np.arange(signs.shape[1]) < sizes[:, None]]
             yield pa.record_batch([batch.column("row"), text.from_utf8(raw, np.concatenate([[0], np.cumsum(sizes)])[bounds]).cast(pa.string())],
                                   ["row", "groups"])
 
