@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from rollcall import settings
 from rollcall.llm import subwords, text
 
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 LINE_WORDS = 500
 # Counts of the most frequent id pairs go to every task. Those of rarer pairs are joined.
 SENT_PAIRS = 1_000_000
@@ -32,7 +32,7 @@ SENT_PAIRS = 1_000_000
 # and those that end with a blank, are encoded whole.
 UNSAFE_BLANK = r"^ | $|[\x00-\x20\x7F\x{80}-\x{A0}\p{Z}] "
 # Text encoded at once, and stored ids whose links are listed at once.
-TEXT_BYTES = 2_000_000
+TEXT_BYTES = 1_000_000
 ID_BYTES = 1_000_000
 ANCHOR = 16
 STORED = "row long, doc_id long, a binary, b binary, spans binary"
