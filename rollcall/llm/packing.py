@@ -10,6 +10,8 @@ full windows hold no padding.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -53,14 +55,28 @@ class Index:
         weight = bm25(rarity[terms], times, length[docs])
         order = np.argsort(terms, kind="stable")
         self.docs, self.weights = docs[order], weight[order]
-        self.sizes = np.bincount(terms, minlength=len(found))
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(found)))])
 
     def scores(self, seed: int) -> np.ndarray:
         """BM25 score of every document for the distinct ids of ``seed``."""
         terms = self.terms[self.rows[seed]:self.rows[seed + 1]]
-        places, _ = subwords.repeated(np.arange(len(self.docs)), self.starts, self.sizes, terms)
-        return np.bincount(self.docs[places], self.weights[places], len(self.rows) - 1)
+        lists = [slice(*ends) for ends in zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist())]
+        if not lists:
+            return np.zeros(len(self.rows) - 1)
+        return np.bincount(np.concatenate([self.docs[part] for part in lists]),
+                           np.concatenate([self.weights[part] for part in lists]), len(self.rows) - 1)
+
+
+def best_first(scores: np.ndarray, first: int = 16) -> Iterator[int]:
+    """Places of the scores from high to low, ties in order; only as many are sorted as the caller takes."""
+    done = 0
+    while done < len(scores):
+        wanted = min(len(scores), max(first, 4 * done))
+        least = np.partition(scores, len(scores) - wanted)[len(scores) - wanted]
+        near = np.flatnonzero(scores >= least)
+        near = near[np.argsort(-scores[near], kind="stable")]
+        yield from near[done:].tolist()
+        done = len(near)
 
 
 def packing_order(ids: np.ndarray, bounds: np.ndarray, filled: int, window: int) -> np.ndarray:
@@ -80,10 +96,10 @@ def packing_order(ids: np.ndarray, bounds: np.ndarray, filled: int, window: int)
         if not room:
             seed = None
             continue
-        score = np.where(unused, index.scores(seed), -1.0)
-        near = np.argsort(-score, kind="stable")
+        left = np.flatnonzero(unused)
+        near = best_first(index.scores(seed)[left])
         seed = None
-        for neighbour in near[:np.count_nonzero(unused)]:
+        for neighbour in map(left.__getitem__, near):
             unused[neighbour] = False
             order.append(neighbour)
             filled += sizes[neighbour]
@@ -158,8 +174,8 @@ def by_content(documents: DataFrame, tokenizer: str) -> DataFrame:
             keys = content_keys(*subwords.from_id_lists(batch.column("ids"), kind), rarity, mean_size)
             yield pa.record_batch([*batch.columns, keys], [*batch.schema.names, "key"])
 
-    # The row number splits documents with equal keys.
-    return (encoded.mapInArrow(add_keys, text.extended(encoded, "key binary"))
+    # Stored, because the sort reads the keys twice. The row number splits documents with equal keys.
+    return (settings.checkpointed(encoded.mapInArrow(add_keys, text.extended(encoded, "key binary")))
             .repartitionByRange("key", "row").sortWithinPartitions("key", "row").select("doc_id", "ids"))
 
 
