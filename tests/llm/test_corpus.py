@@ -250,6 +250,20 @@ def test_likelihood_counts_and_windows(odd, empty):
     assert likelihood.score(empty, F.lit(True), subwords.default_tokenizer()).count() == 0
 
 
+def test_ids_beyond_the_kept_ones_stay_near_their_frequency(spark):
+    """Made-up texts of many equally frequent letters and digits; only ten ids are kept."""
+    draw = random.Random(8)
+    rows = [(i, " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=2000))) for i in range(60)]
+    tokenizer = subwords.default_tokenizer()
+    documents = likelihood.encoded_texts(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer)
+    counts = likelihood.corpus_counts(documents, subwords.id_type(tokenizer))
+    model = likelihood.fit(documents, counts, len(rows), tokenizer, kept_ids=10, windows=0)
+    ids, bounds = subwords.encoder(tokenizer)(pa.array([text for _, text in rows]))
+    scores = model.log_probabilities(ids, bounds, subwords.END_ID)
+    rare = scores[model.counts.number[ids] == 0]
+    assert len(rare) > 50_000 and abs(rare.mean() - np.log(1 / 36)) < 0.2
+
+
 def test_attention_scores_each_id_once_and_sums_to_one():
     ids = np.random.default_rng(0).integers(0, 12, 400)
     totals = np.bincount(ids, minlength=12).astype(float)
