@@ -12,7 +12,7 @@ import dataclasses
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm import text
@@ -35,7 +35,9 @@ def letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def grams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """All n-grams of the words, with a mark before and after each word, and the word that each is from."""
     line = " " + " ".join(words.to_numpy(zero_copy_only=False)) + " "
-    codes = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64) & np.uint64(0xFFFF)
+    codes = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32)
+    # Keys have 16 bits for each character; rarer ones share the places of private characters.
+    codes = np.where(codes > 0xFFFF, 0xE000 + codes % 0x1900, codes).astype(np.uint64)
     size = len(codes) - order + 1
     keys, inner = np.zeros(max(0, size), np.uint64), np.zeros(max(0, size), bool)
     for place in range(order if size > 0 else 0):
@@ -102,8 +104,9 @@ def sampled(labelled: DataFrame, rows: int) -> DataFrame:
 def fit(labelled: DataFrame, rows: int = TRAINING_ROWS, known_words: int = KNOWN_WORDS) -> Model:
     """Learn from (doc_id, text, lang) rows; rows without text or language are passed over.
 
-    At most about ``rows`` rows are read, picked by a hash of their doc_id,
-    and the ``known_words`` most frequent pairs of word and language are kept.
+    At most about ``rows`` rows are read, picked by a hash of their doc_id.
+    The model keeps ``known_words`` words; each language has an equal share of
+    them for its most frequent ones, however few rows it has.
     """
     sample = sampled(labelled, rows)
 
@@ -115,10 +118,12 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS, known_words: int = KNOWN
                 ["lang", "word"]).aggregate([([], "count_all")])
             yield from counted.rename_columns(["lang", "word", "n"]).combine_chunks().to_batches()
 
-    learned = (sample.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word")
-               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word", "lang").limit(known_words).toArrow())
     shares = dict(sample.groupBy("lang").count().toArrow().to_pandas().itertuples(index=False))
     languages = sorted(shares)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    learned = (sample.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word")
+               .agg(F.sum("n").alias("n")).withColumn("place", place)
+               .where(F.col("place") <= known_words // max(1, len(languages))).drop("place").toArrow())
     prior = np.log(np.array([shares[x] for x in languages], float)) if languages else np.zeros(0)
     language = pc.index_in(learned["lang"], value_set=pa.array(languages, pa.string())).to_numpy()
     counts, words = learned["n"].to_numpy(), learned["word"].combine_chunks().cast(pa.large_string())

@@ -81,13 +81,15 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivo
     """For each query the ``k`` vectors with the highest inner product: (query_id, rank, vec_id, score).
 
     Both tables hold vec_id and vector (array<long>, without nulls).  A vector
-    is no candidate for the query of the same vec_id.  Equal scores go to the
-    smaller vec_id.  Products are exact while they stay below 2**53.  Pivots
+    is no candidate for the query of the same vec_id.  Rows without vec_id take
+    no part.  A repeated vec_id is one query, with the smallest of its vectors,
+    but as many candidates as it has rows.  Equal scores go to the smaller vec_id.  Products are exact while they stay below 2**53.  Pivots
     come from a bounded sample; every vector is indexed, and queries go
     through the index in blocks of about ``query_block``.
     """
     spark = vectors.sparkSession
-    vectors = settings.checkpointed(vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")))
+    queries = queries.where("vec_id is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    vectors = settings.checkpointed(vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     rows, width, square = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(squares)).first()
     if not rows:

@@ -125,6 +125,16 @@ def test_texts_in_languages_never_learned_are_dropped(spark):
     assert sorted((r.doc_id, r.lang) for r in rows) == [(i, "ab"[i % 2]) for i in range(120)]
 
 
+def test_small_languages_keep_their_words_and_rare_characters_are_no_spaces(spark):
+    """Made-up texts: one language has 60 times the rows of the other."""
+    rows = [(i, made_up("a" if i % 60 else "b", 60, i), "a" if i % 60 else "b") for i in range(240)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), known_words=60)
+    learned = {word for word in model.words.to_pylist()}
+    assert len(learned & set(" ".join(text for _, text, lang in rows if lang == "b").split())) == 30
+    words = pa.array(["a\U00020020b", "cd"], pa.large_string())
+    assert set(language.grams(words, 2)[1][-3:]) == {1} and len(language.grams(words, 1)[0]) == 5
+
+
 def test_quality_held_out(spark, odd, empty):
     """Made-up spoilt texts: capitals with marks, or one word again and again."""
     good = [(i, made_up("ab"[i % 2], 150, i)) for i in range(120)]
@@ -202,6 +212,10 @@ def test_largest_inner_products_match_brute_force(spark):
         wanted += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(ranked)]
     assert sorted(map(tuple, found)) == sorted(wanted)
     assert nearest.top_inner_products(table.where("false"), table).count() == 0
+    odd = table.where("vec_id < 60").union(spark.createDataFrame([(None, [9] * 6), (50, vectors[50][1])], table.schema))
+    twice = nearest.top_inner_products(odd, odd.where("vec_id = 50 or vec_id is null"), k=5).collect()
+    assert [(r.query_id, r.rank) for r in sorted(twice)] == [(50, rank) for rank in range(1, 6)]
+    assert len({r.vec_id for r in twice} - {50, None}) == 5
 
 
 def test_search_finds_near_copies_in_index_files_of_any_order():
@@ -236,6 +250,12 @@ def test_page_texts(spark):
         5: "quite other words", 6: "quite other words"}
 
 
+def test_sections_of_an_article_stay_whatever_their_names_contain():
+    page = ("<div class='search-box'>find</div><article><section class='search-methods'><p>how</section><section id=related-work>"
+            "<p>who</section><div class='post related'>more</div><div class='ad-slot'>buy</div></article>")
+    assert html_text.blocks(page) == (["how", "who"], True)
+
+
 def test_likelihood_counts_and_windows(odd, empty):
     scored = likelihood.score(odd, F.col("doc_id") % 3 > 0, subwords.default_tokenizer()).collect()
     texts = {r.doc_id: (r.text or "") for r in odd.collect()}
@@ -282,3 +302,27 @@ def test_encoder_forgets_words_beyond_its_bound():
     for text in texts * 2:
         ids, _ = encoder(pa.array([text]), end=False)
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_pipeline_stages_keep_columns_and_lose_no_text(spark, tmp_path):
+    """Made-up documents with every column name that stages use inside, and with missing and repeated ids."""
+    clashing = ["score", "least", "familiarity", "lang_pred", "quality_score", "n_words", "hits", "items", "others", "document"]
+    texts = [made_up("ab"[i % 2], 80, i) for i in range(60)]
+    rows = [(i, text, "ab"[i % 2], *[f"{i}"] * len(clashing)) for i, text in enumerate(texts)]
+    rows += [(7, made_up("a", 80, 901), "a", *["x"] * len(clashing)), (None, made_up("b", 80, 902), "b", *["y"] * len(clashing)),
+             (None, texts[3], "b", *["z"] * len(clashing))]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, {', '.join(c + ' string' for c in clashing)}")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, texts[5])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns
+        found = {tuple(r) for r in kept.collect()}
+        assert found <= set(rows), name
+        gone = {r[1] for r in rows} - {r[1] for r in found}
+        assert gone == ({texts[5]} if name == "decontamination" else set()), name
+    assert kept.count() == 61 and kept.select("text").distinct().count() == 61
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.select("doc_id").distinct().count() == 60
