@@ -121,15 +121,10 @@ def attach_sessions(members: DataFrame, per_file: DataFrame) -> DataFrame:
     # broadcast; the per-file session lists (one row per file) are the hash
     # table each task builds.
     joined = members.join(per_file.hint("shuffle_hash"), "file_id")
-
-    def cell_of(s):
-        return F.struct(
-            s["col_idx"].alias("col_idx"), s["session_name"].alias("session_name"),
-            s["session_date"].alias("session_date"), s["session_day_of_week"].alias("session_day_of_week"),
-            F.try_element_at(F.col("cells"), s["col_idx"] + 1).alias("cell"))
-
-    return joined.select("file_id", "row_idx", "name", *extra,
-                         F.inline(F.transform("sessions", cell_of)))
+    # The list is expanded as it is and the cell picked afterwards, which Spark compiles into one loop.
+    cells = joined.select("file_id", "row_idx", "name", *extra, "cells", F.inline("sessions"))
+    return cells.select("file_id", "row_idx", "name", *extra, "col_idx", "session_name", "session_date",
+                        "session_day_of_week", F.try_element_at("cells", F.col("col_idx") + 1).alias("cell"))
 
 
 def unpivot_attendance(sheet_rows: DataFrame, files: DataFrame | None = None,
