@@ -22,9 +22,19 @@ from pyspark.sql import functions as F
 from rollcall.functions.calendar import day_of_week
 from rollcall.functions.cells import (clean_session_name, coerce_attended,
                                       header_timestamp, is_member_name)
+from rollcall.schemas import MEMBER_KEY
 from rollcall.settings import fits
 
 
+# Member rows that one task expands when the rows of each member are brought together.
+MEMBER_ROWS_PER_TASK = 20_000
+
+
+def member_tasks(sheet_rows: DataFrame) -> int:
+    """How many tasks should share the members of these sheets; counting Parquet rows reads only file footers."""
+    return sheet_rows.count() // MEMBER_ROWS_PER_TASK + 1
+
+
 def header_timestamps(sheet_rows: DataFrame) -> DataFrame:
     """One row per header position: ``(file_id, col_idx, header, is_session, session_ts, session_date)``."""
     cells = (sheet_rows.where(F.col("row_idx") == 0)
@@ -127,14 +137,39 @@ def attach_sessions(members: DataFrame, per_file: DataFrame) -> DataFrame:
                         "session_day_of_week", F.try_element_at("cells", F.col("col_idx") + 1).alias("cell"))
 
 
+def attach_sessions_by_member(members: DataFrame, per_file: DataFrame, tasks: int) -> DataFrame:
+    """The rows of :func:`attach_sessions`, with all rows of a team's member in one of ``tasks`` partitions.
+
+    ``per_file`` needs a ``team_id``.  Member rows are brought together before
+    they are expanded, each with its file's sessions as arrays of numbers and every
+    session name once.  Grouping by team, name and more then moves no cells at all.
+    """
+    extra = [c for c in per_file.columns if c not in ("file_id", "sessions")]
+    names = F.array_distinct("sessions.session_name")
+    packed = per_file.select(
+        "file_id", *extra, names.alias("_names"), F.col("sessions.session_date").alias("_dates"),
+        F.col("sessions.col_idx").alias("_columns"),
+        F.transform("sessions.session_name", lambda n: F.array_position(names, n).cast("int")).alias("_name_numbers"))
+    rows = members.join(packed.hint("shuffle_hash"), "file_id").repartition(tasks, *MEMBER_KEY)
+    cells = rows.select("file_id", "row_idx", "name", *extra, "cells", "_names", "_columns", "_name_numbers",
+                        F.posexplode("_dates").alias("_at", "session_date"))
+    col_idx = F.get("_columns", F.col("_at"))
+    return cells.select("file_id", "row_idx", "name", *extra, col_idx.alias("col_idx"),
+                        F.try_element_at("_names", F.get("_name_numbers", F.col("_at"))).alias("session_name"),
+                        "session_date", day_of_week(F.col("session_date")).alias("session_day_of_week"),
+                        F.try_element_at("cells", col_idx + 1).alias("cell"))
+
+
 def unpivot_attendance(sheet_rows: DataFrame, files: DataFrame | None = None,
-                       disclaimer_prefix: str = "*Attendance", sessions: DataFrame | None = None) -> DataFrame:
+                       disclaimer_prefix: str = "*Attendance", sessions: DataFrame | None = None,
+                       tasks: int | None = None) -> DataFrame:
     """Tidy rows ``(file_id, row_idx, col_idx, name, session_name, session_date,
     session_day_of_week, attended)`` plus any extra columns of ``files``.
 
     Blank cells stay as rows with ``attended`` 0; no date cut and no merging
     of repeated members or same-named sessions.  ``sessions`` are the stored
-    :func:`session_lists` of these rows, if there are any.
+    :func:`session_lists` of these rows, if there are any.  With ``tasks``, all
+    rows of a team's member are in one of so many partitions.
     """
     per_file = session_lists(sheet_rows) if sessions is None else sessions
     per_file = per_file.where(F.size("sessions") > 0)
@@ -145,7 +180,7 @@ def unpivot_attendance(sheet_rows: DataFrame, files: DataFrame | None = None,
         # Drop rows of files that are not loaded before the shuffle, when the
         # file list is small enough to broadcast.
         members = members.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
-    cells = attach_sessions(members, per_file)
+    cells = attach_sessions_by_member(members, per_file, tasks) if tasks else attach_sessions(members, per_file)
     extra = [c for c in per_file.columns if c not in ("file_id", "sessions")]
     return cells.select(
         "file_id", "row_idx", "col_idx", "name", "session_name", "session_date", "session_day_of_week",

@@ -27,6 +27,7 @@ DETAIL = T.StructType([
 ])
 
 DETAIL_COLUMNS = [f.name for f in DETAIL.fields]
+MEMBER_KEY = ["team_id", "name"]
 DETAIL_KEY = ["team_id", "name", "session_name", "session_date"]
 SUMMARY_KEY = ["team_id", "session_name", "session_date", "session_day_of_week"]
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from rollcall.operators import history as hist
+from sheets import export_files, sheet_rows, wide_export
 
 OBS = ("team_id bigint, file_id bigint, row_idx int, col_idx int, name string, session_name string, "
        "session_date date, session_day_of_week string, attended bigint, export_month date, source_rank int")
@@ -54,3 +55,23 @@ def test_conflicts_report_the_kept_value(spark):
     rows = hist.export_conflicts(df).collect()
     assert [(r.name, r.observations, r.files, r.min_attended, r.max_attended, r.kept_attended) for r in rows] == [
         ("Alice", 2, 2, 0, 1, 0)]
+
+
+def test_grouping_by_record_moves_no_observations(spark):
+    """Observations that were ingested member by member are the same, and grouping or merging them adds no shuffle of them."""
+    months = ["jan", "feb", "mar"]
+    files = export_files(spark, [(i, 5, f"5/{m}", f"attendance_{m}_24.xlsx", dt.datetime(2024, 4, 1), 1) for i, m in enumerate(months)])
+    sheets = sheet_rows(spark, [row for i in range(3) for row in wide_export(
+        i, [["Ann", str(i), "x", "1"], ["Bo"], ["Ann", "5"]], ["Name", "2024-01-10", "2024-01-10.1", "2024-01-11"], [None, "Run", "Run*", None])])
+    apart, together = (hist.ingest_exports(files, sheets, tasks=n) for n in (None, 3))
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    saved = spark.createDataFrame([(5, "Ann", "Run", D, "Wednesday", 7)], DETAIL)
+    combined = hist.combine_exports(together)
+    for grouped in (hist.dedupe_oldest_wins(together), hist.export_conflicts(together), combined):
+        assert shuffles(grouped) == shuffles(together)
+    assert shuffles(hist.merge_with_existing(saved, combined, tasks=3)) == shuffles(combined) + 1
+    assert sorted(together.collect()) == sorted(apart.collect()) and together.count() == 27
+    assert sorted(combined.collect()) == sorted(hist.combine_exports(apart).collect())
