@@ -203,7 +203,7 @@ def member_tasks(spark: SparkSession, tables_dir: str) -> int:
 
 def dedupe_oldest_wins(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """One observation per member, session and date: the oldest export's."""
-    return hist.dedupe_oldest_wins(ingest_exports(spark, tables_dir, prefix))
+    return hist.dedupe_oldest_wins(ingest_exports(spark, tables_dir, prefix, tasks=member_tasks(spark, tables_dir)))
 
 
 DEDUPE_OLDEST_WINS_SQL = f"SELECT * FROM ({q.DEDUPED}) t"
