@@ -220,7 +220,7 @@ COMBINE_EXPORTS_SQL = f"SELECT * FROM ({q.COMBINED}) t"
 
 def export_conflicts(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Member-session keys whose attendance differs between overlapping exports."""
-    return hist.export_conflicts(ingest_exports(spark, tables_dir, prefix))
+    return hist.export_conflicts(ingest_exports(spark, tables_dir, prefix, tasks=member_tasks(spark, tables_dir)))
 
 
 EXPORT_CONFLICTS_SQL = f"""
