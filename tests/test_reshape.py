@@ -61,5 +61,7 @@ def test_session_lists_hold_the_same_sessions_and_spare_scans(spark, tmp_path):
     assert sorted(listed.collect()) == sorted(reshape.extract_sessions(rows).collect())
     tidy = reshape.unpivot_attendance(rows, sessions=lists)
     assert sorted(tidy.collect()) == sorted(reshape.unpivot_attendance(rows).collect())
-    scans = tidy._jdf.queryExecution().sparkPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # plans print long folder names in full
+    scans = reshape.unpivot_attendance(rows, sessions=lists)._jdf.queryExecution().sparkPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert scans.count(f"{tmp_path}/sheets") == 1
