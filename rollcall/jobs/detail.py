@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.jobs import sql_parts as q
-from rollcall.jobs.exports import combine_exports, member_tasks
+from rollcall.jobs.exports import combine_exports, member_spread
 from rollcall.operators import history as hist
 from rollcall.operators import summaries as sm
 from rollcall.sources.tables import Tables
@@ -23,7 +23,7 @@ def merge_with_existing(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     """Newly combined exports merged into the saved history: saved rows win."""
     t = Tables(spark, tables_dir)
     return hist.merge_with_existing(t.attendance_history, combine_exports(spark, tables_dir, as_of), as_of,
-                                    member_tasks(spark, tables_dir))
+                                    **member_spread(spark, tables_dir))
 
 
 MERGE_WITH_EXISTING_SQL = f"""

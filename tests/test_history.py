@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from rollcall.operators import history as hist
+from rollcall.operators import reshape
 from sheets import export_files, sheet_rows, wide_export
 
 OBS = ("team_id bigint, file_id bigint, row_idx int, col_idx int, name string, session_name string, "
@@ -75,3 +78,19 @@ def test_grouping_by_record_moves_no_observations(spark):
     assert shuffles(hist.merge_with_existing(saved, combined, tasks=3)) == shuffles(combined) + 1
     assert sorted(together.collect()) == sorted(apart.collect()) and together.count() == 27
     assert sorted(combined.collect()) == sorted(hist.combine_exports(apart).collect())
+
+
+def test_teams_stay_together_unless_one_is_too_large_for_a_task(spark, monkeypatch):
+    """Both ways of dealing rows to tasks give the same observations, and counting per session then moves few rows."""
+    files = export_files(spark, [(i, i % 2, f"{i % 2}/{i}", f"attendance_{m}_24.xlsx", dt.datetime(2024, 4, 1), 1)
+                                 for i, m in enumerate(["jan", "jan", "feb"])])
+    sheets = sheet_rows(spark, [row for i in range(3) for row in wide_export(
+        i, [["Ann", str(i)], ["Bo", "1"], ["Cy", "2"]], ["Name", "2024-01-10"], [None, "Run"])])
+    teams = reshape.member_spread(sheets, files)
+    monkeypatch.setattr(reshape, "TEAM_ROWS_PER_TASK", 9)
+    members = reshape.member_spread(sheets, files)
+    assert (teams["keys"], members["keys"]) == (["team_id"], ["team_id", "name"])
+    by_team, by_member = (hist.ingest_exports(files, sheets, **spread) for spread in ({**teams, "tasks": 4}, members))
+    assert sorted(by_team.collect()) == sorted(by_member.collect()) and by_team.count() == 9
+    places = by_team.select("team_id", F.spark_partition_id().alias("task")).distinct()
+    assert places.count() == 2
