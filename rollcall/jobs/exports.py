@@ -120,7 +120,7 @@ def coerce_attended(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = Tables(spark, tables_dir).sheet_rows
     headers = reshape.header_timestamps(rows)
     per_file = reshape.sessions_per_file(reshape.extract_sessions(rows, headers))
-    cells = reshape.attach_sessions(reshape.filter_member_rows(rows), per_file)
+    cells = reshape.attach_sessions(reshape.filter_member_rows(rows), per_file, reshape.expanding_tasks(rows))
     return cells.select("file_id", "row_idx", "col_idx", "cell", coerce(F.col("cell")).alias("attended"))
 
 
@@ -164,7 +164,7 @@ def attach_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every member cell with its session name and date."""
     rows = Tables(spark, tables_dir).sheet_rows
     per_file = reshape.sessions_per_file(reshape.extract_sessions(rows))
-    return reshape.attach_sessions(reshape.filter_member_rows(rows), per_file).select(
+    return reshape.attach_sessions(reshape.filter_member_rows(rows), per_file, reshape.expanding_tasks(rows)).select(
         "file_id", "row_idx", "col_idx", "name", "session_name", "session_date", "cell")
 
 

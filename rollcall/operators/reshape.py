@@ -25,7 +25,7 @@ from rollcall.functions.calendar import day_of_week
 from rollcall.functions.cells import (clean_session_name, coerce_attended,
                                       header_timestamp, is_member_name)
 from rollcall.schemas import MEMBER_KEY
-from rollcall.settings import fits
+from rollcall.settings import checkpointed, fits
 
 
 # Sheet rows that one task expands, and the most of one team that stay together in a task.
@@ -33,6 +33,11 @@ ROWS_PER_TASK = 20_000
 TEAM_ROWS_PER_TASK = 100_000
 
 
+def expanding_tasks(sheet_rows: DataFrame) -> int:
+    """How many tasks should expand these sheets; counting Parquet rows reads only file footers."""
+    return sheet_rows.count() // ROWS_PER_TASK + 1
+
+
 def member_spread(sheet_rows: DataFrame, files: DataFrame) -> dict:
     """How to bring the rows of each member together: the number of ``tasks`` and the ``keys`` that deal rows to them.
 
@@ -88,15 +93,19 @@ def session_lists(sheet_rows: DataFrame) -> DataFrame:
         F.max(F.when(F.col("row_idx") == 0, F.col("cells"))).alias("headers"),
         F.max(F.when(F.col("row_idx") == 1, F.col("cells"))).alias("names"))
 
-    def session(header, col_idx):
-        date = F.to_date(header_timestamp(header))
+    def dated(header, col_idx):
+        return F.struct(col_idx.alias("col_idx"), F.to_date(header_timestamp(header)).alias("session_date"))
+
+    def session(column):
         return F.struct(
-            col_idx.alias("col_idx"),
-            clean_session_name(F.try_element_at(F.col("names"), col_idx + 1)).alias("session_name"),
-            date.alias("session_date"), day_of_week(date).alias("session_day_of_week"))
+            column["col_idx"].alias("col_idx"),
+            clean_session_name(F.try_element_at(F.col("names"), column["col_idx"] + 1)).alias("session_name"),
+            column["session_date"].alias("session_date"),
+            day_of_week(column["session_date"]).alias("session_day_of_week"))
 
-    dated = F.filter(F.transform("headers", session), lambda s: s["session_date"].isNotNull())
-    return top.select("file_id", dated.alias("sessions"))
+    # Dates are parsed first, once per header, since parsing takes most of the time here.
+    columns = F.filter(F.transform("headers", dated), lambda c: c["session_date"].isNotNull())
+    return top.select("file_id", F.transform(columns, session).alias("sessions"))
 
 
 def files_without_sessions(sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -144,14 +153,14 @@ def join_sessions(members: DataFrame, per_file: DataFrame, tasks: int | None) ->
     return members.join(per_file.hint("shuffle_hash"), "file_id")
 
 
-def attach_sessions(members: DataFrame, per_file: DataFrame) -> DataFrame:
+def attach_sessions(members: DataFrame, per_file: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every member cell with its session: ``m * s`` rows per file, filler columns skipped.
 
     ``cell`` is NULL when the member row is shorter than the session column.
-    Extra columns of ``per_file`` are carried along.
+    Extra columns of ``per_file`` are carried along.  ``tasks`` (:func:`expanding_tasks`) share the work.
     """
     extra = [c for c in per_file.columns if c not in ("file_id", "sessions")]
-    joined = join_sessions(members, per_file, None)
+    joined = join_sessions(members, per_file, tasks)
     # The list is expanded as it is and the cell picked afterwards, which Spark compiles into one loop.
     cells = joined.select("file_id", "row_idx", "name", *extra, "cells", F.inline("sessions"))
     return cells.select("file_id", "row_idx", "name", *extra, "col_idx", "session_name", "session_date",
@@ -194,7 +203,8 @@ def unpivot_attendance(sheet_rows: DataFrame, files: DataFrame | None = None,
     :func:`session_lists` of these rows, if there are any.  With ``tasks``, all
     rows of a team's member are in one of so many partitions, dealt by ``keys``.
     """
-    per_file = session_lists(sheet_rows) if sessions is None else sessions
+    # Stored, because a plan that also filters the lists would parse all headers again for it.
+    per_file = checkpointed(session_lists(sheet_rows)) if sessions is None else sessions
     per_file = per_file.where(F.size("sessions") > 0)
     if files is not None:
         per_file = per_file.join(files, "file_id")
@@ -204,7 +214,7 @@ def unpivot_attendance(sheet_rows: DataFrame, files: DataFrame | None = None,
         # file list is small enough to broadcast.
         members = members.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
     cells = (attach_sessions_by_member(members, per_file, tasks, keys) if tasks
-             else attach_sessions(members, per_file))
+             else attach_sessions(members, per_file, expanding_tasks(sheet_rows)))
     extra = [c for c in per_file.columns if c not in ("file_id", "sessions")]
     return cells.select(
         "file_id", "row_idx", "col_idx", "name", "session_name", "session_date", "session_day_of_week",

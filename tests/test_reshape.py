@@ -65,3 +65,11 @@ def test_session_lists_hold_the_same_sessions_and_spare_scans(spark, tmp_path):
     scans = reshape.unpivot_attendance(rows, sessions=lists)._jdf.queryExecution().sparkPlan().toString()
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert scans.count(f"{tmp_path}/sheets") == 1
+
+
+def test_expanding_is_shared_by_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    """Packed sheets are small, but their cells are many: the melt keeps its tasks, however few bytes each one reads."""
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 4)
+    rows = sheet_rows(spark, [row for i in range(8) for row in wide_export(i, [["A", "1"], ["B", "0"]], ["Name", "2024-01-10"], [None, "Run"])])
+    tidy = reshape.unpivot_attendance(rows)
+    assert tidy.rdd.getNumPartitions() == 9 and tidy.count() == 16
