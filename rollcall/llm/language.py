@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollcall import settings
 from rollcall.llm import text
 
 UNDETERMINED = "und"
-TRAINING_ROWS = 20_000
 KNOWN_WORDS = 200_000
 ORDERS = (4, 3, 2, 1)
 # Least familiarity of a text, as a share of what 99 of 100 held-out texts of its language reach.
@@ -94,21 +94,30 @@ def log_frequency(keys: np.ndarray, languages: np.ndarray, counts: np.ndarray, s
     return distinct, np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * max(1, len(distinct)))).astype(np.float32)
 
 
-def sampled(labelled: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` of the rows with text and language, picked by a hash of their doc_id."""
-    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = rows / max(rows, labelled.count())
-    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+def with_language(labelled: DataFrame) -> DataFrame:
+    return labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
 
 
-def fit(labelled: DataFrame, rows: int = TRAINING_ROWS, known_words: int = KNOWN_WORDS) -> Model:
-    """Learn from (doc_id, text, lang) rows; rows without text or language are passed over.
+def most_frequent(words: DataFrame, size: int) -> DataFrame:
+    """The ``size`` most frequent words of each language, from stored (lang, word, n) rows; ties go to the first word.
+
+    Only words as frequent as the last ones kept are sorted, not a language's whole vocabulary.
+    """
+    down_to = F.sum("words").over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    least = (words.groupBy("lang", "n").agg(F.count("*").alias("words")).withColumn("down_to", down_to)
+             .where(F.col("down_to") >= size).groupBy("lang").agg(F.max("n").alias("least")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    return (words.join(F.broadcast(least), "lang", "left").where("least is null or n >= least")
+            .withColumn("place", place).where(F.col("place") <= size).select("lang", "word", "n"))
+
+
+def fit(labelled: DataFrame, known_words: int = KNOWN_WORDS) -> Model:
+    """Learn from all (doc_id, text, lang) rows; rows without text or language are passed over.
 
-    At most about ``rows`` rows are read, picked by a hash of their doc_id.
     The model keeps ``known_words`` words; each language has an equal share of
     them for its most frequent ones, however few rows it has.
     """
-    sample = sampled(labelled, rows)
+    labelled = with_language(labelled)
 
     def count(batches):
         for batch in text.slices(batches, "text"):
@@ -118,12 +127,11 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS, known_words: int = KNOWN
                 ["lang", "word"]).aggregate([([], "count_all")])
             yield from counted.rename_columns(["lang", "word", "n"]).combine_chunks().to_batches()
 
-    shares = dict(sample.groupBy("lang").count().toArrow().to_pandas().itertuples(index=False))
+    shares = dict(labelled.groupBy("lang").count().toArrow().to_pandas().itertuples(index=False))
     languages = sorted(shares)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    learned = (sample.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word")
-               .agg(F.sum("n").alias("n")).withColumn("place", place)
-               .where(F.col("place") <= known_words // max(1, len(languages))).drop("place").toArrow())
+    counted = settings.checkpointed(labelled.mapInArrow(count, "lang string, word string, n long")
+                                    .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    learned = most_frequent(counted, known_words // max(1, len(languages))).toArrow()
     prior = np.log(np.array([shares[x] for x in languages], float)) if languages else np.zeros(0)
     language = pc.index_in(learned["lang"], value_set=pa.array(languages, pa.string())).to_numpy()
     counts, words = learned["n"].to_numpy(), learned["word"].combine_chunks().cast(pa.large_string())
@@ -169,17 +177,18 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
     return kept.mapInArrow(predict, text.extended(kept, "lang_pred string, score double, familiarity double"))
 
 
-def least_familiarity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+def least_familiarity(labelled: DataFrame) -> DataFrame:
     """Limits (lang_pred, least) under which a text is hardly in the language that it was given.
 
-    They come from held-out texts of about ``rows`` labelled rows, so they suit
-    languages with many rare words and small tables too.  A language without
-    held-out texts has no limit.
+    They come from all held-out texts, judged by what the other labelled rows
+    teach, so they suit languages with many rare words and small tables too.  A
+    language without held-out texts has no limit.
     """
-    sample = sampled(labelled, rows).withColumn("held_out", text.fold(F.col("doc_id"), 5) == 0)
-    judged = identify(sample.where("held_out"), fit(sample.where("not held_out"), rows))
+    labelled = with_language(labelled).withColumn("held_out", text.fold(F.col("doc_id"), 5) == 0)
+    judged = identify(labelled.where("held_out"), fit(labelled.where("not held_out")))
+    # Four digits keep the number of different values small, however many texts there are.
     return (judged.where("lang = lang_pred").groupBy("lang_pred")
-            .agg((F.percentile("familiarity", 0.01) * FAMILIAR_SHARE).alias("least")))
+            .agg((F.percentile(F.round("familiarity", 4), 0.01) * FAMILIAR_SHARE).alias("least")))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -135,6 +135,15 @@ def test_small_languages_keep_their_words_and_rare_characters_are_no_spaces(spar
     assert set(language.grams(words, 2)[1][-3:]) == {1} and len(language.grams(words, 1)[0]) == 5
 
 
+def test_every_labelled_row_teaches_its_words(spark):
+    """Made-up texts, more than 20,000: each has a word of its own, and all of them are learned."""
+    rows = spark.range(25_000).selectExpr("id as doc_id", "concat('ka ', translate(id, '0123456789', 'abcdefghij')) as text", "'a' as lang")
+    assert len(language.fit(rows).words) == 25_001
+    kept = language.most_frequent(spark.createDataFrame(
+        [("a", w, n) for w, n in zip("vwxyz", (5, 1, 3, 3, 3))] + [("b", "v", 1)], "lang string, word string, n long"), 3)
+    assert sorted(kept.collect()) == [("a", "v", 5), ("a", "x", 3), ("a", "y", 3), ("b", "v", 1)]
+
+
 def test_quality_held_out(spark, odd, empty):
     """Made-up spoilt texts: capitals with marks, or one word again and again."""
     good = [(i, made_up("ab"[i % 2], 150, i)) for i in range(120)]
