@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.calendar import day_of_week, month_index, month_start
+from rollcall.schemas import DETAIL_KEY, MEMBER_KEY
 
 
 def member_streaks(detail: DataFrame) -> DataFrame:
@@ -20,9 +21,11 @@ def member_streaks(detail: DataFrame) -> DataFrame:
 
     Only a recorded absence ends a run.  Ties go to the run that ended last,
     then to the first session name.  Members who never attended are left out.
+    A member's rows are brought together once, and every later step stays there.
     """
     series = ["team_id", "name", "session_name", "session_day_of_week"]
-    dates = (detail.groupBy("team_id", "name", "session_name", "session_date")
+    rows = detail.select(*DETAIL_KEY, "attended").repartition(*MEMBER_KEY)
+    dates = (rows.groupBy(*DETAIL_KEY)
              .agg((F.coalesce(F.max("attended"), F.lit(0)) > 0).alias("_present"))
              .withColumn("session_day_of_week", day_of_week(F.col("session_date"))))
     absences = F.count(F.when(~F.col("_present"), True)).over(Window.partitionBy(*series).orderBy("session_date"))

@@ -41,3 +41,10 @@ def test_spellings_differ_in_typing_only(spark):
            for r in member_spellings(spark.createDataFrame(names, "team_id bigint, name string")).collect()}
     assert got == {(1, "Zoë Hall"): (2, 2, "Zoë Hall"), (1, "Zoë  hall "): (1, 2, "Zoë Hall"),
                    (1, "Al"): (1, 2, "Al"), (1, "al"): (1, 2, "Al")}
+
+
+def test_streaks_move_a_members_rows_once(spark):
+    detail = spark.range(8).selectExpr("id % 2 AS team_id", "'A' AS name", "'Run' AS session_name",
+                                       "date_add(DATE'2024-01-01', CAST(id AS INT)) AS session_date", "id % 3 AS attended")
+    plan = member_streaks(detail)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
