@@ -259,6 +259,20 @@ def test_page_texts(spark):
         5: "quite other words", 6: "quite other words"}
 
 
+def test_texts_are_the_same_however_many_shards_a_host_has(spark):
+    """Made-up pages of one host: a menu on all of them, a notice on two, and one page that comes three times."""
+    menu, notice = "home news sport weather video audio shop help about", "we will close early on the last day of may"
+    own = [" ".join(f"{word}{i}" for word in "one two three four five six seven eight nine ten".split()) for i in range(12)]
+    pages = [(i, f"http://s.test/{i}", f"<div>{menu}</div><p>{own[i]}</p>" + f"<p>{notice}</p>" * (i in (3, 9))) for i in range(12)]
+    pages += [(i, f"http://s.test/{i}", f"<p>{own[0]} again</p>") for i in (20, 21, 22)]
+    pages += [(i, f"http://t.test/{i}", "<p>only copies of this text are on the host</p>") for i in range(30, 36)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    texts = {i: own[i] for i in range(1, 12)} | {0: ""} | dict.fromkeys((20, 21, 22), "again")
+    texts |= dict.fromkeys(range(30, 36), "only copies of this text are on the host")
+    for shard_bytes in (8_000_000, 100):
+        assert {r.page_id: r.text for r in html_text.main_text(frame, shard_bytes).collect()} == texts
+
+
 def test_sections_of_an_article_stay_whatever_their_names_contain():
     page = ("<div class='search-box'>find</div><article><section class='search-methods'><p>how</section><section id=related-work>"
             "<p>who</section><div class='post related'>more</div><div class='ad-slot'>buy</div></article>")
