@@ -14,8 +14,11 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 
 def day_of_week(date: Column) -> Column:
-    """Full English weekday name, e.g. ``Saturday`` (``dayname`` gives ``Sat``)."""
-    return F.date_format(date, "EEEE")
+    """Full English weekday name, e.g. ``Saturday`` (``dayname`` gives ``Sat``).
+
+    Taken from a list by number, since formatting a date takes several times as long.
+    """
+    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.weekday(date) + 1)
 
 
 def weekday_index(day_name: Column) -> Column:

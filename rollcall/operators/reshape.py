@@ -31,6 +31,7 @@ from rollcall.settings import checkpointed, fits
 # Sheet rows that one task expands, and the most of one team that stay together in a task.
 ROWS_PER_TASK = 20_000
 TEAM_ROWS_PER_TASK = 100_000
+PACKED = ("_names", "_dates", "_columns", "_name_numbers")
 
 
 def expanding_tasks(sheet_rows: DataFrame) -> int:
@@ -89,23 +90,28 @@ def session_lists(sheet_rows: DataFrame) -> DataFrame:
     ``sessions`` holds ``(col_idx, session_name, session_date, session_day_of_week)``
     and is empty, or NULL without a header row, for a file without sessions.
     """
-    top = sheet_rows.where(F.col("row_idx") < 2).groupBy("file_id").agg(
-        F.max(F.when(F.col("row_idx") == 0, F.col("cells"))).alias("headers"),
-        F.max(F.when(F.col("row_idx") == 1, F.col("cells"))).alias("names"))
-
-    def dated(header, col_idx):
-        return F.struct(col_idx.alias("col_idx"), F.to_date(header_timestamp(header)).alias("session_date"))
-
     def session(column):
+        name = F.try_element_at("top.names", F.try_element_at("top.numbers", column["col_idx"] + 1))
         return F.struct(
             column["col_idx"].alias("col_idx"),
-            clean_session_name(F.try_element_at(F.col("names"), column["col_idx"] + 1)).alias("session_name"),
+            F.coalesce(name, clean_session_name(F.lit(None).cast("string"))).alias("session_name"),
             column["session_date"].alias("session_date"),
             day_of_week(column["session_date"]).alias("session_day_of_week"))
 
-    # Dates are parsed first, once per header, since parsing takes most of the time here.
-    columns = F.filter(F.transform("headers", dated), lambda c: c["session_date"].isNotNull())
-    return top.select("file_id", F.transform(columns, session).alias("sessions"))
+    # Headers are parsed where the sheets are read, and each name is cleaned once per file.  Dates, names and
+    # their numbers are all that is moved.
+    rows = sheet_rows.where(F.col("row_idx") < 2).withColumn(
+        "_texts", F.when(F.col("row_idx") == 1, F.array_distinct("cells")))
+    numbers = F.transform("cells", lambda cell: F.array_position("_texts", cell).cast("int"))
+    parsed = rows.select(
+        "file_id",
+        F.when(F.col("row_idx") == 0, F.transform("cells", lambda c: F.to_date(header_timestamp(c)))).alias("dates"),
+        F.when(F.col("row_idx") == 1, F.struct(F.transform("_texts", clean_session_name).alias("names"),
+                                               numbers.alias("numbers"))).alias("top"))
+    lists = parsed.groupBy("file_id").agg(F.max("dates").alias("dates"), F.max("top").alias("top"))
+    columns = F.filter(F.transform("dates", lambda date, i: F.struct(i.alias("col_idx"), date.alias("session_date"))),
+                       lambda c: c["session_date"].isNotNull())
+    return lists.select("file_id", F.transform(columns, session).alias("sessions"))
 
 
 def files_without_sessions(sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -167,21 +173,26 @@ def attach_sessions(members: DataFrame, per_file: DataFrame, tasks: int | None =
                         "session_day_of_week", F.try_element_at("cells", F.col("col_idx") + 1).alias("cell"))
 
 
+def packed_sessions(per_file: DataFrame) -> DataFrame:
+    """Session lists as arrays of numbers and every session name once, which take a fraction of the room."""
+    extra = [c for c in per_file.columns if c != "sessions"]
+    # The names are a column of their own first, or they would be collected again for each session.
+    return per_file.withColumn("_names", F.array_distinct("sessions.session_name")).select(
+        *extra, "_names", F.col("sessions.session_date").alias("_dates"), F.col("sessions.col_idx").alias("_columns"),
+        F.transform("sessions.session_name", lambda n: F.array_position("_names", n).cast("int")).alias("_name_numbers"))
+
+
 def attach_sessions_by_member(members: DataFrame, per_file: DataFrame, tasks: int,
                               keys: Sequence[str] = MEMBER_KEY) -> DataFrame:
     """The rows of :func:`attach_sessions`, with all rows of a team's member in one of ``tasks`` partitions.
 
-    ``per_file`` needs a ``team_id``.  Member rows are brought together before
-    they are expanded, each with its file's sessions as arrays of numbers and every
-    session name once.  Grouping by team, name and more then moves no cells at all.
+    ``per_file`` needs a ``team_id`` and can be packed already.  Member rows are brought together before
+    they are expanded, each with its file's :func:`packed_sessions`.  Grouping by team,
+    name and more then moves no cells at all.
     ``keys`` deal the rows to the tasks (:func:`member_spread`).
     """
-    extra = [c for c in per_file.columns if c not in ("file_id", "sessions")]
-    # The names are a column of their own first, or they would be collected again for each session.
-    packed = per_file.withColumn("_names", F.array_distinct("sessions.session_name")).select(
-        "file_id", *extra, "_names", F.col("sessions.session_date").alias("_dates"),
-        F.col("sessions.col_idx").alias("_columns"),
-        F.transform("sessions.session_name", lambda n: F.array_position("_names", n).cast("int")).alias("_name_numbers"))
+    packed = per_file if "_names" in per_file.columns else packed_sessions(per_file)
+    extra = [c for c in packed.columns if c not in ("file_id", *PACKED)]
     rows = join_sessions(members, packed, tasks).repartition(tasks, *keys)
     cells = rows.select("file_id", "row_idx", "name", *extra, "cells", "_names", "_columns", "_name_numbers",
                         F.posexplode("_dates").alias("_at", "session_date"))
@@ -206,16 +217,19 @@ def unpivot_attendance(sheet_rows: DataFrame, files: DataFrame | None = None,
     # Stored, because a plan that also filters the lists would parse all headers again for it.
     per_file = checkpointed(session_lists(sheet_rows)) if sessions is None else sessions
     per_file = per_file.where(F.size("sessions") > 0)
+    if tasks:
+        per_file = packed_sessions(per_file)
+    few = files is not None and fits(files)
     if files is not None:
-        per_file = per_file.join(files, "file_id")
+        per_file = per_file.join(F.broadcast(files) if few else files, "file_id")
     members = filter_member_rows(sheet_rows, disclaimer_prefix)
-    if files is not None and fits(files):
+    if few:
         # Drop rows of files that are not loaded before the shuffle, when the
         # file list is small enough to broadcast.
         members = members.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
     cells = (attach_sessions_by_member(members, per_file, tasks, keys) if tasks
              else attach_sessions(members, per_file, expanding_tasks(sheet_rows)))
-    extra = [c for c in per_file.columns if c not in ("file_id", "sessions")]
+    extra = [c for c in per_file.columns if c not in ("file_id", "sessions", *PACKED)]
     return cells.select(
         "file_id", "row_idx", "col_idx", "name", "session_name", "session_date", "session_day_of_week",
         coerce_attended(F.col("cell")).alias("attended"), *extra)

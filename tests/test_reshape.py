@@ -73,3 +73,13 @@ def test_expanding_is_shared_by_as_many_tasks_as_the_rows_need(spark, monkeypatc
     rows = sheet_rows(spark, [row for i in range(8) for row in wide_export(i, [["A", "1"], ["B", "0"]], ["Name", "2024-01-10"], [None, "Run"])])
     tidy = reshape.unpivot_attendance(rows)
     assert tidy.rdd.getNumPartitions() == 9 and tidy.count() == 16
+
+
+def test_session_lists_move_dates_and_no_header_texts(spark):
+    """Headers are parsed and names cleaned before rows are brought together; made-up sheet."""
+    sheets = wide_export(1, [["A", "1", "0"]], ["Name", "2024-01-10 18:45:00.1", "2024-01-10T18:45"], [None, " Run* ", None])
+    lists = reshape.session_lists(sheet_rows(spark, sheets))
+    assert [(s.col_idx, s.session_name, str(s.session_date), s.session_day_of_week) for s in lists.first().sessions] == [
+        (1, "Run", "2024-01-10", "Wednesday"), (2, "nan", "2024-01-10", "Wednesday")]
+    plan = lists._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan[:plan.index("Aggregate")]
