@@ -44,7 +44,7 @@ def test_spellings_differ_in_typing_only(spark):
 
 
 def test_streaks_move_a_members_rows_once(spark):
-    detail = spark.range(8).selectExpr("id % 2 AS team_id", "'A' AS name", "'Run' AS session_name",
+    detail = spark.range(8).selectExpr("id % 2 AS team_id", "string(id % 3) AS name", "string(id % 4) AS session_name",
                                        "date_add(DATE'2024-01-01', CAST(id AS INT)) AS session_date", "id % 3 AS attended")
     plan = member_streaks(detail)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
