@@ -29,7 +29,7 @@ def header_timestamp(header: Column) -> Column:
     ``2025-04``, single-digit fields or surrounding spaces), so the shape is
     checked first; every accepted shape is one the cast reads exactly.
     """
-    base = F.regexp_replace(header, _DUPLICATE_MARK, "")
+    base = F.when(header.contains("."), F.regexp_replace(header, _DUPLICATE_MARK, "")).otherwise(header)
     return F.when(F.coalesce(base.rlike(_HEADER_SHAPE), F.lit(False)), base.try_cast("timestamp_ntz"))
 
 

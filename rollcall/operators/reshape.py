@@ -70,11 +70,15 @@ def session_name_cells(sheet_rows: DataFrame, headers: DataFrame) -> DataFrame:
     ``raw`` is the row-1 cell at the column, NULL when row 1 is missing or short.
     """
     sessions = headers.where("is_session").select("file_id", "col_idx", "session_date")
-    names_row = sheet_rows.where(F.col("row_idx") == 1).select("file_id", F.col("cells").alias("names"))
+    # A name often stands above many columns, so each is cleaned once per file.
+    names_row = sheet_rows.where(F.col("row_idx") == 1).select(
+        "file_id", F.col("cells").alias("names"), F.array_distinct("cells").alias("texts"))
+    names_row = names_row.select("file_id", "names", "texts", F.transform("texts", clean_session_name).alias("cleaned"))
     raw = F.try_element_at(F.col("names"), F.col("col_idx") + 1)
+    name = F.try_element_at("cleaned", F.array_position("texts", raw).cast("int"))
     return (sessions.join(names_row, "file_id", "left")
             .select("file_id", "col_idx", "session_date", raw.alias("raw"),
-                    clean_session_name(raw).alias("session_name")))
+                    F.coalesce(F.when(raw.isNotNull(), name), clean_session_name(F.lit(None).cast("string"))).alias("session_name")))
 
 
 def extract_sessions(sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:

@@ -83,3 +83,14 @@ def test_session_lists_move_dates_and_no_header_texts(spark):
         (1, "Run", "2024-01-10", "Wednesday"), (2, "nan", "2024-01-10", "Wednesday")]
     plan = lists._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp_replace" not in plan[:plan.index("Aggregate")]
+
+
+def test_each_session_name_is_cleaned_once_per_sheet(spark):
+    """Made-up sheets: names that repeat, are blank, missing or cut off, and a sheet without a name row."""
+    days = ["2024-01-10", "2024-01-11T10:00", "2024-01-12.1", "2024-01-13", "2024-01-14"]
+    rows = sheet_rows(spark, [(1, 0, ["Name", *days]), (1, 1, [None, " Run* ", "Swim", " Run* ", None]), (2, 0, ["Name", days[0]])])
+    named = reshape.session_name_cells(rows, reshape.header_timestamps(rows))
+    assert sorted((r.file_id, r.col_idx, r.raw, r.session_name) for r in named.collect()) == [
+        (1, 1, " Run* ", "Run"), (1, 2, "Swim", "Swim"), (1, 3, " Run* ", "Run"), (1, 4, None, "nan"), (1, 5, None, "nan"),
+        (2, 1, None, "nan")]
+    assert "array_distinct" in named._jdf.queryExecution().optimizedPlan().toString()
